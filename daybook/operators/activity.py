@@ -134,12 +134,13 @@ def _rolling_by_delta(rows: DataFrame, window: Window, days: int, name: str) ->
     by_user = W.partitionBy("app", "user_id").orderBy("event_day")
     expiry = F.date_add(F.col("event_day"), days)
     end = F.least(expiry, F.coalesce(F.lead("event_day").over(by_user), expiry))
-    edges = rows.select(
+    pieces = rows.select("app", "event_day", end.alias("end_day"))
+    edges = pieces.select(
         "app",
         F.explode(
             F.array(
                 F.struct(F.col("event_day").alias("day"), F.lit(1).alias("step")),
-                F.struct(end.alias("day"), F.lit(-1).alias("step")),
+                F.struct(F.col("end_day").alias("day"), F.lit(-1).alias("step")),
             )
         ).alias("edge"),
     ).select("app", "edge.day", "edge.step")
