@@ -15,6 +15,7 @@ the same code works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from daybook.sources.schemas import KPI_SCHEMA
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,22 +57,35 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def versions(self) -> list[tuple[int, bool]]:
-        """(number, committed) of every version folder, oldest first."""
+    def versions(self) -> list[tuple[int, bool, str]]:
+        """(number, committed, path) of every version folder, oldest first.
+
+        A folder may carry an attempt suffix (``v=<n>-<id>``) when a write of
+        version n is retried after a stop; the committed attempt is the version.
+        """
         found = []
         for name in list_children(self.spark, self.root):
             match = _VERSION.match(name)
             if match:
-                number = int(match.group(1))
-                found.append((number, committed(self.spark, self.path(number))))
+                path = f"{self.root}/{name}"
+                found.append((int(match.group(1)), committed(self.spark, path), path))
         return sorted(found)
 
     def path(self, number: int) -> str:
         return f"{self.root}/v={number:06d}"
 
+    def attempt_path(self, number: int) -> str:
+        return f"{self.path(number)}-{uuid.uuid4().hex}"
+
+    def committed_path(self, number: int) -> str | None:
+        for n, ok, path in self.versions():
+            if n == number and ok:
+                return path
+        return None
+
     def current(self) -> str | None:
-        done = [n for n, ok in self.versions() if ok]
-        return self.path(done[-1]) if done else None
+        done = [path for _, ok, path in self.versions() if ok]
+        return done[-1] if done else None
 
     def read(self) -> DataFrame:
         """The newest committed version, or an empty table before the first publish."""
@@ -82,7 +96,7 @@ class VersionedTable:
 
     def publish(self, frame: DataFrame) -> str:
         """Write ``frame`` as the next version; it becomes current when the write commits."""
-        numbers = [n for n, _ in self.versions()]
+        numbers = [n for n, _, _ in self.versions()]
         target = self.path((numbers[-1] + 1) if numbers else 1)
         frame.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "errorifexists"
