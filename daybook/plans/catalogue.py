@@ -24,6 +24,10 @@ BINGO_LABEL = "CASE WHEN device_platform = 'pc' THEN 'Bingo Party Canvas' ELSE '
 SITE_LABEL = "CASE WHEN attr1 = 'playhub.example' THEN 'PlayHub Web' ELSE 'Cash Clash' END"
 SITE_DAY = "CASE WHEN attr1 = 'playhub.example' THEN event_day ELSE to_date(event_time) END"
 
+# Products whose active users come from the site event table (and so change
+# when late site events arrive).
+SITE_PRODUCTS = ("PlayHub Web", "Cash Clash")
+
 ACTIVITY_FEEDS = (
     ActivityFeed(
         table="mobile_activity",

@@ -21,14 +21,19 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import Window, as_date, day_range, report_window
 from daybook.operators.checks import assert_kpis, check_kpis
 from daybook.operators.table import VersionedTable, committed, list_children, replace_product, replace_window
+from daybook.functions.columns import user_key
+from daybook.plans import catalogue as cat
 from daybook.plans.catalogue import CATALOGUE, by_name
 from daybook.plans.defaults import AS_OF, BACKFILL_HI, BACKFILL_LO, REPLAY_FIRST, REPLAY_LAST
-from daybook.plans.report import build_report
+from daybook.plans.report import MAU_DAYS, build_report
 from daybook.plans.specs import ProductSpec
 from daybook.session import work_dir
 from daybook.sources.schemas import KPI_SCHEMA
 from daybook.sources.tables import Sources
 
+# Days a daily run restates: as_of-3 .. as_of-1.
+REPORT_DAYS = 3
+
 
 def fresh_rows(
     spark: SparkSession,
@@ -216,22 +221,126 @@ def backfill_resume(
     return table.read().where(day_range(lo, hi).contains(F.col("event_day")))
 
 
-def daily_run_replay(
+def replay_sequential(
     spark: SparkSession,
     source_dir: str,
     first=REPLAY_FIRST,
     last=REPLAY_LAST,
     table_root: str | None = None,
 ) -> DataFrame:
-    """Replay the daily job for each as_of from ``first`` to ``last`` in order, each
-    run seeing only the site events that had arrived by its midnight."""
+    """The replay as a plain loop of daily runs, each computing its report from
+    scratch on the site events that had arrived by its midnight."""
     tables = Sources(spark, source_dir)
     table = kpi_table(spark, table_root, "daily_run_replay")
     site = tables["site_events"]
     day = as_date(first)
     while day <= as_date(last):
-        cutoff = dt.datetime.combine(day, dt.time())
-        arrived = site.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        arrived = site.where(F.col("loaded_at") < F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz"))
         run_daily(spark, tables.replace(site_events=arrived), table, day)
         day += dt.timedelta(days=1)
     return table.read()
+
+
+def _site_actives_by_run(tables, first: dt.date, last: dt.date, days: int = MAU_DAYS) -> DataFrame:
+    """Daily and 30-day actives of the site products for every (run, report day).
+
+    A run as of r sees an activity triple (app, day, user) when its earliest
+    arriving site event was loaded before r's midnight, i.e. its arrival day
+    is before r. Each triple is sent to the report days x it covers and, for
+    each, to the runs r in x+1 .. x+3 that report x and already see it.
+    """
+    feed = next(f for f in cat.ACTIVITY_FEEDS if f.table == "site_events")
+    triples = (
+        tables["site_events"]
+        .where(F.expr(feed.where))
+        .select(
+            F.expr(feed.label).alias("app"),
+            F.expr(feed.day).alias("event_day"),
+            user_key(F.expr(feed.user)).alias("user_id"),
+            "loaded_at",
+        )
+        .where(F.col("user_id").isNotNull())
+    )
+    seen = triples.groupBy("app", "event_day", "user_id").agg(F.to_date(F.min("loaded_at")).alias("arrival"))
+    lo_day = first - dt.timedelta(days=REPORT_DAYS)
+    hi_day = last - dt.timedelta(days=1)
+    seen = seen.where(F.col("event_day").between(F.lit(lo_day - dt.timedelta(days=days - 1)), F.lit(hi_day)))
+
+    def runs(x):
+        r_lo = F.greatest(F.date_add(x, 1), F.date_add("arrival", 1), F.lit(first))
+        r_hi = F.least(F.date_add(x, REPORT_DAYS), F.lit(last))
+        return r_lo, r_hi
+
+    r_lo, r_hi = runs(F.col("event_day"))
+    daily = (
+        seen.where(r_lo <= r_hi)
+        .select("app", "event_day", F.explode(F.sequence(r_lo, r_hi)).alias("run"))
+        .groupBy("app", "run", "event_day")
+        .agg(F.count(F.lit(1)).alias("daily_active_users"))
+    )
+    x_lo = F.greatest(F.col("event_day"), F.lit(lo_day))
+    x_hi = F.least(F.date_add("event_day", days - 1), F.lit(hi_day))
+    covered = seen.where(x_lo <= x_hi).select("app", "user_id", "arrival", F.explode(F.sequence(x_lo, x_hi)).alias("x"))
+    r_lo, r_hi = runs(F.col("x"))
+    monthly = (
+        covered.where(r_lo <= r_hi)
+        .select("app", "user_id", F.col("x").alias("event_day"), F.explode(F.sequence(r_lo, r_hi)).alias("run"))
+        .groupBy("app", "run", "event_day")
+        .agg(F.count_distinct("user_id").alias("monthly_active_users"))
+    )
+    return monthly.join(daily, ["app", "run", "event_day"], "left")
+
+
+def daily_run_replay(
+    spark: SparkSession,
+    source_dir: str,
+    first=REPLAY_FIRST,
+    last=REPLAY_LAST,
+    table_root: str | None = None,
+) -> DataFrame:
+    """Replay the daily job for each as_of from ``first`` to ``last`` in order, each
+    run seeing only the site events that had arrived by its midnight.
+
+    Only the site products' active users depend on what had arrived, so every
+    run's fresh rows are computed in one job: the other figures of day x are
+    the same in every run, and the site actives of each (run, day) come from
+    arrival days. The runs then execute in order, each checking its rows and
+    restating its window in the KPI table before the next starts.
+    """
+    first, last = as_date(first), as_date(last)
+    tables = Sources(spark, source_dir)
+    table = kpi_table(spark, table_root, "daily_run_replay")
+    span = Window(first - dt.timedelta(days=REPORT_DAYS), last - dt.timedelta(days=1))
+    base = build_report(spark, tables, span)
+    run = F.explode(
+        F.sequence(
+            F.greatest(F.date_add("event_day", 1), F.lit(first)),
+            F.least(F.date_add("event_day", REPORT_DAYS), F.lit(last)),
+        )
+    ).alias("run")
+    by_run = base.select("*", run)
+    site = _site_actives_by_run(tables, first, last).withColumnRenamed("app", "app_name")
+    site_products = list(cat.SITE_PRODUCTS)
+    joined = by_run.join(
+        site.withColumnsRenamed({"daily_active_users": "_dau", "monthly_active_users": "_mau"}),
+        ["app_name", "run", "event_day"],
+        "left",
+    )
+    is_site = F.col("app_name").isin(site_products)
+    site_value = {"daily_active_users": "_dau", "monthly_active_users": "_mau"}
+    columns = [
+        F.when(is_site, F.coalesce(F.col(site_value[c]), F.lit(0)).cast("bigint")).otherwise(F.col(c)).alias(c)
+        if c in site_value
+        else F.col(c)
+        for c in KPI_SCHEMA.fieldNames()
+    ]
+    fresh_all = joined.select("run", *columns).checkpoint(eager=True)
+    calendar = [p.name for p in CATALOGUE if p.calendar]
+    day = first
+    while day <= last:
+        window = report_window(day)
+        fresh = fresh_all.where(F.col("run") == F.lit(day)).drop("run")
+        assert_kpis(spark, fresh, calendar, window)
+        refresh(spark, table, fresh, window)
+        day += dt.timedelta(days=1)
+    return table.read()

@@ -147,3 +147,10 @@ def test_replay_rows_come_from_their_last_restatement(spark, sf_dir):
         cut = site.where(F.col("loaded_at") < F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz"))
         expected = report_for(spark, tables.replace(site_events=cut), as_of).where(F.col("event_day") == F.lit(x))
         assert rows_of_spark(final.where(F.col("event_day") == F.lit(x))) == rows_of_spark(expected)
+
+
+def test_replay_equals_sequential_daily_runs(spark, sf_dir):
+    first, last = dt.date(2026, 12, 20), dt.date(2026, 12, 26)
+    fast = jobs.daily_run_replay(spark, sf_dir, first, last, table_root=tempfile.mkdtemp(prefix="replay-fast-"))
+    slow = jobs.replay_sequential(spark, sf_dir, first, last, table_root=tempfile.mkdtemp(prefix="replay-slow-"))
+    assert rows_of_spark(fast) == rows_of_spark(slow)
