@@ -14,6 +14,7 @@ files.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,12 @@ from daybook.operators.exclusion import exclude_ids, list_facts
 from daybook.operators.metrics import tagged_rows
 from daybook.operators.table import VersionedTable
 from daybook.plans import catalogue as cat
-from daybook.plans.defaults import RESTATED_DAYS
+from daybook.functions.calendar import day_range
+from daybook.plans.defaults import BACKFILL_HI, BACKFILL_LO, RESTATED_DAYS
+from daybook.plans.report import build_report
 from daybook.session import work_dir
 from daybook.sources.schemas import ACTIVITY_SCHEMA
+from daybook.sources.schemas import SCHEMAS as SCHEMAS_BY_NAME
 from daybook.sources.tables import Sources
 from daybook.streaming.sink import UpsertSink, run_to_end, stream_table
 
@@ -230,3 +234,81 @@ def stream_first_seen(spark: SparkSession, source_dir: str, work: str | None = N
     run_to_end(first.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
     return sink.read()
 
+
+
+# Days of the KPI report a source row can change, from the row's own day d:
+# activity changes the 30-day actives of d .. d+29; a web presence row can move
+# a user's first web day to d, which changes d and any later day; other rows
+# change only their own day.
+_DAY_OF = {
+    "site_events": "event_day",
+    "mobile_activity": "event_day",
+    "canvas_activity": "event_day",
+    "bingo_activity": "to_date(active_on)",
+    "direct_payments": "event_day",
+    "mobile_payments": "event_day",
+    "web_history": "event_day",
+    "app_installs": "first_seen",
+    "ad_daily": "to_date(event_date)",
+    "studio_metrics": "event_day",
+    "server_events": "event_day",
+}
+_ACTIVITY_TABLES = {f.table for f in cat.ACTIVITY_FEEDS}
+
+
+class KpiStreamSink:
+    """Appends a source's micro-batch to its arrived copy once, then recomputes and
+    upserts the KPI rows of the days the batch can change."""
+
+    def __init__(self, spark: SparkSession, work: str, table: str, lo, hi, static: dict):
+        from daybook.sources.schemas import KPI_SCHEMA
+
+        self.spark = spark
+        self.work = work
+        self.table = table
+        self.lo, self.hi = lo, hi
+        self.static = static
+        self.arrived = {name: AppendSink(spark, f"{work}/arrived/{name}", SCHEMAS_BY_NAME[name]) for name in _DAY_OF}
+        self.result = VersionedTable(spark, f"{work}/kpis", KPI_SCHEMA)
+
+    def _affected(self, batch: DataFrame):
+        days = batch.select(F.expr(_DAY_OF[self.table]).alias("d")).agg(F.min("d"), F.max("d")).first()
+        if days[0] is None:
+            return None
+        first, last = days[0], days[1]
+        if self.table in _ACTIVITY_TABLES:
+            last = last + dt.timedelta(days=29)
+        if self.table == "web_history":
+            last = self.hi
+        first, last = max(first, self.lo), min(last, self.hi)
+        return (first, last) if first <= last else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.arrived[self.table](batch, batch_id)
+        span = self._affected(batch)
+        if span is None:
+            return
+        tables = {name: sink.read() for name, sink in self.arrived.items()}
+        tables.update(self.static)
+        fresh = build_report(self.spark, Sources(self.spark, None, tables), day_range(*span))
+        stored = self.result.read()
+        keys = ["event_day", "app_name"]
+        kept = stored.join(fresh.select(*keys), keys, "left_anti")
+        self.result.publish(kept.unionByName(fresh))
+
+    def read(self) -> DataFrame:
+        return self.result.read()
+
+
+def stream_kpis(spark: SparkSession, source_dir: str, work: str | None = None, lo=BACKFILL_LO, hi=BACKFILL_HI) -> DataFrame:
+    """The KPI table of ``lo..hi`` kept current while every source streams in (the
+    hold-back list is read whole); each batch recomputes and upserts the
+    product-days it can change, so no key is ever present twice."""
+    work = _work(spark, work, "stream_kpis")
+    static = {cat.BLOCKLIST_TABLE: Sources(spark, source_dir)[cat.BLOCKLIST_TABLE]}
+    result = None
+    for name in _DAY_OF:
+        sink = KpiStreamSink(spark, work, name, lo, hi, static)
+        run_to_end(stream_table(spark, source_dir, name).writeStream.foreachBatch(sink), f"{work}/checkpoint/{name}")
+        result = sink
+    return result.read()

@@ -100,3 +100,14 @@ def test_restart_with_new_files_neither_loses_nor_repeats(spark, sf_dir):
     _same(again, batch)
     rerun = s.stream_dau(spark, root, work=work)
     _same(rerun, batch)
+
+
+def test_stream_kpis_end_on_the_backfill_rows(spark, sf_dir):
+    from daybook.functions.calendar import day_range
+    from daybook.plans.report import build_report
+    from daybook.sources.tables import Sources
+
+    lo, hi = dt.date(2026, 12, 20), dt.date(2026, 12, 31)
+    streamed = s.stream_kpis(spark, sf_dir, lo=lo, hi=hi)
+    assert streamed.count() == streamed.select("event_day", "app_name").distinct().count()
+    _same(streamed, build_report(spark, Sources(spark, sf_dir), day_range(lo, hi)))
