@@ -34,3 +34,9 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf_dir, name, job, sql):
     assert_same(job(spark, sf_dir), sf_dir, sql)
+
+
+def test_daily_kpis_matches_sql(spark, sf_dir):
+    from daybook.plans import jobs
+
+    assert_same(jobs.daily_kpis(spark, sf_dir), sf_dir, daily.DAILY_KPIS_SQL)
