@@ -21,6 +21,7 @@ Scale notes:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -42,6 +43,11 @@ class ActivityFeed:
     the product the row counts for, ``day`` its activity day, ``user`` the raw
     id (it is turned into text of at most 80 characters) and ``where`` the rows
     that count.
+
+    ``bounds`` is an optional filter equivalent to "day within the window"
+    written on stored columns, for when ``day`` is an expression Parquet
+    cannot filter on (a CASE over two columns). It may use ``{lo}``, ``{hi}``
+    and ``{end}`` (the day after ``hi``); the exact day filter still applies.
     """
 
     table: str
@@ -49,12 +55,16 @@ class ActivityFeed:
     day: str
     user: str
     where: str = "true"
+    bounds: str | None = None
 
 
 def feed_rows(frame: DataFrame, feed: ActivityFeed, window: Window | None) -> DataFrame:
     rows = frame.where(F.expr(feed.where))
     day = F.expr(feed.day)
     if window is not None:
+        if feed.bounds is not None:
+            end = window.hi + dt.timedelta(days=1)
+            rows = rows.where(F.expr(feed.bounds.format(lo=window.lo, hi=window.hi, end=end)))
         rows = rows.where(window.contains(day))
     return rows.select(
         F.expr(feed.label).alias("app"),

@@ -23,6 +23,12 @@ BINGO_LABEL = "CASE WHEN device_platform = 'pc' THEN 'Bingo Party Canvas' ELSE '
 # The two web sites share one event table; one scan serves both products.
 SITE_LABEL = "CASE WHEN attr1 = 'playhub.example' THEN 'PlayHub Web' ELSE 'Cash Clash' END"
 SITE_DAY = "CASE WHEN attr1 = 'playhub.example' THEN event_day ELSE to_date(event_time) END"
+# The same day window written on the stored columns, so it reaches the scan.
+SITE_BOUNDS = (
+    "(attr1 = 'playhub.example' AND event_day BETWEEN DATE'{lo}' AND DATE'{hi}')"
+    " OR (attr1 = 'cashclash.example' AND event_time >= TIMESTAMP_NTZ'{lo} 00:00:00'"
+    " AND event_time < TIMESTAMP_NTZ'{end} 00:00:00')"
+)
 
 # Products whose active users come from the site event table (and so change
 # when late site events arrive).
@@ -42,6 +48,7 @@ ACTIVITY_FEEDS = (
         day=SITE_DAY,
         user="attr4",
         where="event_name = 'pageview' AND attr1 IN ('playhub.example', 'cashclash.example')",
+        bounds=SITE_BOUNDS,
     ),
     ActivityFeed(
         table="canvas_activity",
