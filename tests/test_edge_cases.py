@@ -185,3 +185,12 @@ def test_odd_tables_run_through_the_daily_report(spark, odd_dir):
     rows = build_report(spark, Sources(spark, odd_dir), report_window(AS_OF)).collect()
     keys = [(r.event_day, r.app_name) for r in rows]
     assert len(keys) == len(set(keys)) and len(keys) >= 21
+
+
+def test_source_with_changed_type_or_missing_column_fails(spark, tmp_path):
+    from daybook.sources.tables import SchemaMismatch, read_table
+
+    changed = spark.createDataFrame([("1", "x")], "hold_back_id string, added_on string")
+    changed.write.parquet(str(tmp_path / "holdback_ids.parquet"))
+    with pytest.raises(SchemaMismatch, match="added_on is string|missing column reason"):
+        read_table(spark, str(tmp_path), "holdback_ids")
