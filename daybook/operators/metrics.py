@@ -112,7 +112,7 @@ def _aggregate(kind: str, tagged: DataFrame, window: Window) -> DataFrame:
     if kind == "sum":
         return tagged.groupBy(*keys).agg(F.sum("value").alias("value"))
     if kind == "rows":
-        return tagged.groupBy(*keys).agg(F.count(F.lit(1)).cast(VALUE_TYPE).alias("value"))
+        return tagged.groupBy(*keys).agg(F.sum("value").cast(VALUE_TYPE).alias("value"))
     present = tagged.where(F.col("key").isNotNull())
     if kind == "distinct":
         return present.groupBy(*keys).agg(F.count_distinct("key").cast(VALUE_TYPE).alias("value"))
@@ -124,6 +124,22 @@ def _aggregate(kind: str, tagged: DataFrame, window: Window) -> DataFrame:
     )
 
 
+def _per_key(kind: str, tagged: DataFrame) -> DataFrame:
+    """Collapse tagged rows to one per (product, metric, day, key) before the anti join.
+
+    Whether a row is excluded depends on its key alone, so summing (or, for
+    counts of rows, counting) per key first gives the same totals while the
+    join sees one row per key and day: an id that holds a large share of the
+    rows cannot overload one join partition.
+    """
+    keys = ["app_name", "metric", "event_day", "key"]
+    if kind == "sum":
+        return tagged.groupBy(*keys).agg(F.sum("value").alias("value"))
+    if kind == "rows":
+        return tagged.groupBy(*keys).agg(F.count(F.lit(1)).cast(VALUE_TYPE).alias("value"))
+    return tagged.select(*keys, "value").dropDuplicates(keys)
+
+
 def evaluate_measures(
     tables: Mapping[str, DataFrame],
     measures: Sequence[tuple[str, str, Measure]],
@@ -147,7 +163,7 @@ def evaluate_measures(
         if solo is not None:
             if blocklist is None:
                 raise ValueError("a measure excludes listed ids but no list was given")
-            tagged = exclude_ids(tagged, "key", blocklist.frame, blocklist.column, blocklist.facts)
+            tagged = exclude_ids(_per_key(kind, tagged), "key", blocklist.frame, blocklist.column, blocklist.facts)
         frames.append(_aggregate(kind, tagged, window))
     return frames
 
