@@ -87,9 +87,15 @@ def unify_activity(
     return reduce(DataFrame.unionByName, branches).distinct()
 
 
-def persist_set(activity: DataFrame) -> DataFrame:
-    """Keep the set for its many readers; lost blocks are rebuilt from lineage."""
-    return activity.persist(StorageLevel.MEMORY_AND_DISK)
+def persist_set(activity: DataFrame, view: str | None = None) -> DataFrame:
+    """Keep the set for its many readers; lost blocks are rebuilt from lineage.
+
+    ``view`` also registers it as a temporary view for SQL readers.
+    """
+    kept = activity.persist(StorageLevel.MEMORY_AND_DISK)
+    if view is not None:
+        kept.createOrReplaceTempView(view)
+    return kept
 
 
 def daily_active(activity_set: DataFrame, window: Window | None = None, name: str = "daily_active_users") -> DataFrame:
@@ -110,7 +116,10 @@ def rolling_active(
     """Exact distinct users per app over ``[x - days + 1, x]`` for each day x of ``window``.
 
     One row per (app, x) with at least one user in its trailing window.
-    ``method`` is ``explode``, ``delta`` or ``auto`` (explode for short ranges).
+    ``method`` is ``explode``, ``delta`` or ``auto`` (explode for short ranges);
+    ``range_join`` joins the user-days to a broadcast spine of the range's days
+    with a between condition, the plain statement of the metric, kept to
+    cross-check the other two.
     """
     if days < 1:
         raise ValueError("a trailing window has at least one day")
@@ -123,9 +132,24 @@ def rolling_active(
         return _rolling_by_explode(rows, window, days, name)
     if method == "delta":
         return _rolling_by_delta(rows, window, days, name)
+    if method == "range_join":
+        return _rolling_by_range_join(rows, window, days, name)
     raise ValueError(f"unknown method {method}")
 
 
+def _rolling_by_range_join(rows: DataFrame, window: Window, days: int, name: str) -> DataFrame:
+    # The spine has one row per day of the range, a size known before the
+    # job runs, so it is broadcast; each user-day meets every spine day.
+    spine = rows.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(window.lo), F.lit(window.hi))).alias("x")
+    )
+    joined = rows.join(
+        F.broadcast(spine),
+        F.col("event_day").between(F.date_sub(F.col("x"), days - 1), F.col("x")),
+    )
+    return joined.groupBy("app", F.col("x").alias("event_day")).agg(F.count_distinct("user_id").alias(name))
+
+
 def _rolling_by_explode(rows: DataFrame, window: Window, days: int, name: str) -> DataFrame:
     # Each user-day d covers report days max(d, lo) .. min(d + days - 1, hi).
     first = F.greatest(F.col("event_day"), F.lit(window.lo))

@@ -226,6 +226,25 @@ HOLDBACK = ProductSpec(
 
 FAMILY = (REEL_PARTY, BINGO_CANVAS, BINGO_MOBILE)
 
+# The tournament arcade: rows only on days with closed, named tournaments'
+# revenue; installs from its device registry; actives from its own feed. Its
+# tables are optional sources, so it is not in the default catalogue: run it
+# with ``products=CATALOGUE + (TOURNAMENT,)`` and ``feeds=ACTIVITY_FEEDS + (TOURNAMENT_FEED,)``.
+TOURNAMENT_LABEL = "Tournament Arcade"
+TOURNAMENT_FEED = ActivityFeed(
+    table="tournament_activity", label=f"'{TOURNAMENT_LABEL}'", day="event_day", user="device_id"
+)
+_CLOSED = "tourn_close_time IS NOT NULL AND game_name IS NOT NULL"
+TOURNAMENT = ProductSpec(
+    name=TOURNAMENT_LABEL,
+    activity_label=TOURNAMENT_LABEL,
+    transactional_bookings=Measure(
+        "tournament_results", "to_date(tourn_close_time)", value="user_revenue", where=_CLOSED
+    ),
+    installs=Measure("tournament_devices", "first_seen", kind="distinct", key="device_id"),
+    driver=Measure("tournament_results", "to_date(tourn_close_time)", kind="rows", where=_CLOSED),
+)
+
 CATALOGUE: tuple[ProductSpec, ...] = (
     WEB,
     CANVAS,

@@ -118,6 +118,24 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Sources of the tournament arcade product. They are not part of every
+# installation, so they are read only when a catalogue includes that product.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "tournament_activity": _schema(
+        ("event_day", T.DateType()),
+        ("device_id", T.StringType()),
+    ),
+    "tournament_results": _schema(
+        ("tourn_close_time", T.TimestampNTZType()),
+        ("user_revenue", MONEY),
+        ("game_name", T.StringType()),
+    ),
+    "tournament_devices": _schema(
+        ("first_seen", T.DateType()),
+        ("device_id", T.StringType()),
+    ),
+}
+
 # Output of the daily report and layout of the stored KPI table.
 KPI_SCHEMA = T.StructType(
     [

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from daybook.sources.schemas import SCHEMAS
+from daybook.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -48,7 +48,7 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = True)
     The check reads only the Parquet footers; the scan itself uses the declared
     schema, so Catalyst prunes columns and pushes filters as usual.
     """
-    declared = SCHEMAS[name]
+    declared = SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
     path = table_path(root, name)
     if validate:
         check_schema(name, spark.read.parquet(path).schema, declared)
@@ -72,7 +72,7 @@ class Sources(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name not in SCHEMAS:
+            if name not in SCHEMAS and name not in OPTIONAL_SCHEMAS:
                 raise KeyError(name)
             if self.root is None:
                 raise KeyError(f"no table {name} was given and no root folder is set")

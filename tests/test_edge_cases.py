@@ -194,3 +194,31 @@ def test_source_with_changed_type_or_missing_column_fails(spark, tmp_path):
     changed.write.parquet(str(tmp_path / "holdback_ids.parquet"))
     with pytest.raises(SchemaMismatch, match="added_on is string|missing column reason"):
         read_table(spark, str(tmp_path), "holdback_ids")
+
+
+def test_tournament_rows_follow_revenue_days(spark):
+    from daybook.sources.schemas import OPTIONAL_SCHEMAS
+
+    def opt(name, rows):
+        return spark.createDataFrame(rows, OPTIONAL_SCHEMAS[name])
+
+    t = dt.datetime
+    results = opt("tournament_results", [
+        (t(2026, 12, 29, 20), Decimal("2.50"), "blocks"),
+        (t(2026, 12, 29, 21), Decimal("1.50"), "blocks"),
+        (t(2026, 12, 30, 9), Decimal("9.00"), None),  # no game name: not counted, no row
+        (None, Decimal("4.00"), "blocks"),
+        (t(2026, 12, 31, 9), None, "gems"),
+    ])
+    devices = opt("tournament_devices", [(D(2026, 12, 29), "a"), (D(2026, 12, 29), "a"), (D(2026, 12, 30), "b")])
+    activity = opt("tournament_activity", [(D(2026, 12, 20), "a"), (D(2026, 12, 29), "a"), (D(2026, 12, 31), "b")])
+    tables = empty_tables(spark, tournament_results=results, tournament_devices=devices, tournament_activity=activity)
+    rows = build_report(spark, tables, report_window(AS_OF), (cat.TOURNAMENT,), feeds=(cat.TOURNAMENT_FEED,)).collect()
+    out = by_key(rows, "event_day")
+    assert set(out) == {D(2026, 12, 29), D(2026, 12, 31)}
+    assert float(out[D(2026, 12, 29)].transactional_bookings) == 4.0
+    assert float(out[D(2026, 12, 31)].transactional_bookings) == 0.0
+    assert out[D(2026, 12, 29)].installs == 1 and out[D(2026, 12, 31)].installs == 0
+    assert (out[D(2026, 12, 29)].daily_active_users, out[D(2026, 12, 29)].monthly_active_users) == (1, 1)
+    assert (out[D(2026, 12, 31)].daily_active_users, out[D(2026, 12, 31)].monthly_active_users) == (1, 2)
+    assert out[D(2026, 12, 29)].advertising_revenue is None

@@ -37,7 +37,8 @@ def test_rolling_strategies_agree(spark, sf_dir):
     window = day_range(LO, HI)
     a = build_report(spark, tables, window, rolling_method="explode")
     b = build_report(spark, tables, window, rolling_method="delta")
-    assert rows_of_spark(a) == rows_of_spark(b)
+    c = build_report(spark, tables, window, rolling_method="range_join")
+    assert rows_of_spark(a) == rows_of_spark(b) == rows_of_spark(c)
 
 
 def test_backfill_keys_are_unique_and_calendar_complete(spark, backfill):
