@@ -155,7 +155,9 @@ def evaluate_measures(
         # Measures that exclude listed ids are evaluated alone, so the anti
         # join only sees the rows it applies to.
         solo = (product, metric) if m.exclude_key else None
-        groups[(m.table, m.kind, solo)].append((product, metric, m))
+        # Row counts are sums of 1, so they share the scan of the table's sums.
+        kind = "sum" if m.kind == "rows" else m.kind
+        groups[(m.table, kind, solo)].append((product, metric, m))
     frames = []
     for (table, kind, solo), members in groups.items():
         scan_window = None if kind == "first_seen" else window

@@ -42,16 +42,31 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Schemas already checked in this process, by path and the path's last change.
+_CHECKED: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    key = (path, int(status.getModificationTime()), int(status.getLen()))
+    if key not in _CHECKED:
+        _CHECKED[key] = spark.read.parquet(path).schema
+    return _CHECKED[key]
+
+
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read one source with its declared schema.
 
-    The check reads only the Parquet footers; the scan itself uses the declared
-    schema, so Catalyst prunes columns and pushes filters as usual.
+    The check reads only the Parquet footers (once per version of the path in
+    a process); the scan itself uses the declared schema, so Catalyst prunes
+    columns and pushes filters as usual.
     """
     declared = SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
     path = table_path(root, name)
     if validate:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        check_schema(name, _stored_schema(spark, path), declared)
     return spark.read.schema(declared).parquet(path)
 
 
