@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Let adaptive execution size the shuffles inside persisted plans (the
+    # activity set) too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming deduplication keeps every key it has seen (no row is dropped
     # for lateness), so state lives in RocksDB on local disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
