@@ -53,3 +53,38 @@ def assert_kpis(spark: SparkSession, rows: DataFrame, calendar_products: Sequenc
     found = check_kpis(spark, rows, calendar_products, window).limit(100).collect()
     if found:
         raise KpiCheckFailed([r.asDict() for r in found])
+
+
+def check_runs(
+    spark: SparkSession,
+    rows: DataFrame,
+    calendar_products: Sequence[str],
+    first,
+    last,
+    report_days: int = 3,
+    run: str = "run",
+) -> DataFrame:
+    """The same checks for the fresh rows of many daily runs at once.
+
+    ``rows`` holds every run's rows, tagged with the run's as_of date in
+    ``run``; run r must cover r-report_days .. r-1. Violations carry the run.
+    """
+    keys = [run, "event_day", "app_name"]
+    duplicate = (
+        rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        .select(F.lit("duplicate_key").alias("check_name"), *keys)
+    )
+    runs = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias(run))
+    expected = runs.select(
+        run,
+        F.explode(F.sequence(F.date_sub(F.col(run), report_days), F.date_sub(F.col(run), 1))).alias("event_day"),
+    ).select(run, "event_day", F.explode(F.array(*[F.lit(p) for p in calendar_products])).alias("app_name"))
+    missing = expected.join(rows.select(*keys), keys, "left_anti").select(
+        F.lit("missing_day").alias("check_name"), *keys
+    )
+    inverted = (
+        rows.where(F.col("monthly_active_users").isNotNull() & (F.col("monthly_active_users") < F.col("daily_active_users")))
+        .select(F.lit("dau_above_mau").alias("check_name"), *keys)
+        .distinct()
+    )
+    return duplicate.unionByName(missing).unionByName(inverted)

@@ -172,51 +172,55 @@ def stream_late_audit(spark: SparkSession, source_dir: str, work: str | None = N
     return _upsert(spark, counts, work, schema, ["attr1", "event_day"])
 
 
-FIRST_DAY_SCHEMA = _schema(("user_id", T.LongType()), ("first_day", T.DateType()))
 INSTALLS_SCHEMA = _schema(("event_day", T.DateType()), ("installs", T.LongType()))
+MOVES_SCHEMA = _schema(("user_id", T.LongType()), ("old_day", T.DateType()), ("new_day", T.DateType()))
 
 
-class FirstSeenSink:
-    """Per-user first web days and the install count of every day, both versioned by batch.
+def _earliest_day(key, batches, state):
+    """Per user: keep the earliest web day seen so far in the group state and
+    emit a move (old day, new day) when a batch brings an earlier one."""
+    import pandas as pd
 
-    A batch brings users whose earliest day changed (or who are new). Only the
-    days they leave or join are recounted; a day left by its last user is
-    removed. A replayed batch reuses its committed versions.
-    """
+    new_day = min(frame["event_day"].min() for frame in batches)
+    old_day = state.get[0] if state.exists else None
+    if old_day is None or new_day < old_day:
+        state.update((new_day,))
+        yield pd.DataFrame({"user_id": [key[0]], "old_day": [old_day], "new_day": [new_day]})
+
+
+class InstallCountSink:
+    """Per-day install counts kept from users' moves: -1 on the day a user leaves,
+    +1 on the day they arrive; a day whose count falls to 0 is removed. The
+    counts are versioned by batch, so a replayed batch is skipped."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.users = VersionedTable(spark, f"{root}/first_days", FIRST_DAY_SCHEMA)
-        self.counts = VersionedTable(spark, f"{root}/installs", INSTALLS_SCHEMA)
+        self.counts = VersionedTable(spark, root, INSTALLS_SCHEMA)
 
-    def _before(self, table: VersionedTable, number: int) -> DataFrame:
-        done = [path for n, ok, path in table.versions() if ok and n < number]
+    def _before(self, number: int) -> DataFrame:
+        done = [path for n, ok, path in self.counts.versions() if ok and n < number]
         if not done:
-            return self.spark.createDataFrame([], table.schema)
-        return self.spark.read.schema(table.schema).parquet(done[-1])
+            return self.spark.createDataFrame([], INSTALLS_SCHEMA)
+        return self.spark.read.schema(INSTALLS_SCHEMA).parquet(done[-1])
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, moves: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
         if self.counts.committed_path(number):
             return
-        changed = batch.select("user_id", "first_day")
-        old = self._before(self.users, number)
-        users_path = self.users.committed_path(number)
-        if users_path is None:
-            merged = old.join(changed, "user_id", "left_anti").unionByName(changed)
-            merged.write.parquet(self.users.attempt_path(number))
-            users_path = self.users.committed_path(number)
-        users = self.spark.read.schema(FIRST_DAY_SCHEMA).parquet(users_path)
-        left = old.join(changed.select("user_id"), "user_id").select(F.col("first_day").alias("event_day"))
-        affected = left.unionByName(changed.select(F.col("first_day").alias("event_day"))).distinct()
-        recount = (
-            users.join(affected, users["first_day"] == affected["event_day"], "left_semi")
-            .groupBy(F.col("first_day").alias("event_day"))
-            .agg(F.count(F.lit(1)).alias("installs"))
+        steps = moves.select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("old_day").alias("event_day"), F.lit(-1).alias("step")),
+                    F.struct(F.col("new_day").alias("event_day"), F.lit(1).alias("step")),
+                )
+            ).alias("s")
+        ).select("s.*").where(F.col("event_day").isNotNull())
+        change = steps.groupBy("event_day").agg(F.sum("step").alias("step"))
+        merged = self._before(number).join(change, "event_day", "full").select(
+            "event_day",
+            (F.coalesce(F.col("installs"), F.lit(0)) + F.coalesce(F.col("step"), F.lit(0))).cast("bigint").alias("installs"),
         )
-        stored = self._before(self.counts, number)
-        kept = stored.join(affected, "event_day", "left_anti")
-        kept.unionByName(recount).write.parquet(self.counts.attempt_path(number))
+        merged.where(F.col("installs") > 0).write.parquet(self.counts.attempt_path(number))
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -224,18 +228,26 @@ class FirstSeenSink:
 
 def stream_first_seen(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
     """Web installs from the presence history read as a stream; a user moves to an earlier
-    day when an earlier row arrives later."""
+    day when an earlier row arrives later. Each user's earliest day lives in the
+    query's checkpointed state, so a batch costs work in proportion to its own rows."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     work = _work(spark, work, "stream_first_seen")
     history = stream_table(spark, source_dir, "web_history").where(
         (F.col("platform") == "web") & F.col("user_id").isNotNull()
+    ).select("user_id", "event_day")
+    moves = history.groupBy("user_id").applyInPandasWithState(
+        _earliest_day,
+        outputStructType=MOVES_SCHEMA,
+        stateStructType="first_day date",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    first = history.groupBy("user_id").agg(F.min("event_day").alias("first_day"))
-    sink = FirstSeenSink(spark, f"{work}/result")
-    run_to_end(first.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
+    sink = InstallCountSink(spark, f"{work}/installs")
+    run_to_end(moves.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
     return sink.read()
 
 
-
 # Days of the KPI report a source row can change, from the row's own day d:
 # activity changes the 30-day actives of d .. d+29; a web presence row can move
 # a user's first web day to d, which changes d and any later day; other rows

@@ -111,3 +111,19 @@ def test_stream_kpis_end_on_the_backfill_rows(spark, sf_dir):
     streamed = s.stream_kpis(spark, sf_dir, lo=lo, hi=hi)
     assert streamed.count() == streamed.select("event_day", "app_name").distinct().count()
     _same(streamed, build_report(spark, Sources(spark, sf_dir), day_range(lo, hi)))
+
+
+def test_stream_first_seen_moves_a_user_to_an_earlier_day(spark):
+    """Made-up presence rows arrive in two files; the second brings an earlier web day."""
+    root = tempfile.mkdtemp(prefix="first-seen-")
+    table = f"{root}/web_history.parquet"
+    schema = "user_id long, event_day date, platform string"
+    later = [(1, dt.date(2026, 12, 10), "web"), (2, dt.date(2026, 12, 10), "web"), (3, dt.date(2026, 12, 11), "mobile")]
+    spark.createDataFrame(later, schema).coalesce(1).write.parquet(table)
+    work = f"{root}/work"
+    first = {r.event_day: r.installs for r in s.stream_first_seen(spark, root, work=work).collect()}
+    assert first == {dt.date(2026, 12, 10): 2}
+    earlier = [(1, dt.date(2026, 12, 1), "web"), (3, dt.date(2026, 12, 12), "web"), (2, dt.date(2026, 12, 20), "web")]
+    spark.createDataFrame(earlier, schema).coalesce(1).write.mode("append").parquet(table)
+    final = {r.event_day: r.installs for r in s.stream_first_seen(spark, root, work=work).collect()}
+    assert final == {dt.date(2026, 12, 1): 1, dt.date(2026, 12, 10): 1, dt.date(2026, 12, 12): 1}
