@@ -11,7 +11,7 @@ from __future__ import annotations
 from daybook.operators.activity import ActivityFeed
 from daybook.operators.classify import classify_sql, sql_in
 from daybook.operators.metrics import Measure
-from daybook.plans.specs import ACTIVITY, ZERO, ProductSpec
+from daybook.plans.specs import ZERO, ProductSpec
 
 # Mobile apps whose own activity rows count, under the app's own label.
 MOBILE_APPS = ("Lucky Harbor Casino", "Peak Patience", "Harbor Grand Casino", "SpinWheel App")
