@@ -65,3 +65,23 @@ def test_anomalies_are_far_from_their_baseline(spark, sf_dir):
             assert abs(r.z_score) >= 3
         else:
             assert r.baseline_stddev == 0 and r.value != r.baseline_mean
+
+
+def test_digest_matches_the_report_rows(spark, sf_dir):
+    from daybook.functions.calendar import day_range
+    from daybook.plans import digest
+    from daybook.plans.report import build_report
+
+    last = dt.date(2026, 12, 31)
+    report = build_report(spark, Sources(spark, sf_dir), day_range(dt.date(2026, 12, 18), last)).collect()
+    rows = {(r.event_day, r.app_name): r for r in report}
+    out = digest.daily_digest(spark, sf_dir).collect()
+    assert out
+    for d in out:
+        now = rows.get((last, d.app_name))
+        before = rows.get((last - dt.timedelta(days=7), d.app_name))
+        assert d.last_value == (float(getattr(now, d.metric)) if now is not None else None)
+        assert d.week_ago_value == (float(getattr(before, d.metric)) if before is not None else None)
+        week = [float(getattr(r, d.metric)) for (day, app), r in rows.items()
+                if app == d.app_name and day > last - dt.timedelta(days=7) and getattr(r, d.metric) is not None]
+        assert d.days_7d == len(week) and abs(d.mean_7d - sum(week) / len(week)) < 1e-9
