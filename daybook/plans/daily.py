@@ -333,17 +333,32 @@ WHERE event_type_id = 10 AND attr24 NOT IN (SELECT hold_back_id FROM holdback_id
 """
 
 
+REPORT_LO, REPORT_HI = "2026-12-29", "2026-12-31"
+
+
+def _activity_for(lo: str, hi: str) -> str:
+    """The activity set the 30-day counts of report days lo..hi need."""
+    start = dt.date.fromisoformat(lo) - dt.timedelta(days=MAU_DAYS - 1)
+    return ACTIVITY_SET_SQL_TEMPLATE.format(lo=start.isoformat(), hi=hi)
+
+
+def _days_sql(lo: str, hi: str) -> str:
+    return (
+        "SELECT CAST(range AS DATE) AS x "
+        f"FROM range(DATE '{lo}', DATE '{hi}' + INTERVAL 1 DAY, INTERVAL 1 DAY)"
+    )
+
+
 def _calendar_kpi_sql(
-    name: str, label: str, bookings: str, installs: str, ads: str | None, days=("2026-12-29", "2026-12-30", "2026-12-31")
+    name: str, label: str, bookings: str, installs: str, ads: str | None, lo: str = REPORT_LO, hi: str = REPORT_HI
 ) -> str:
-    """A calendar product's three report rows: every metric aggregated per day, joined to the days."""
-    values = ", ".join(f"(DATE '{d}')" for d in days)
+    """A calendar product's rows for every day lo..hi: each metric aggregated per day, joined to the days."""
     ad_cte = f", ad AS ({ads})" if ads else ""
     ad_col = "CAST(coalesce(ad.v, 0) AS DECIMAL(18,2))" if ads else "CAST(NULL AS DECIMAL(18,2))"
     ad_join = "LEFT JOIN ad ON ad.event_day = d.x" if ads else ""
     return f"""
-WITH days AS (SELECT * FROM (VALUES {values}) AS t(x)),
-act AS ({ACTIVITY_UNION_SQL}),
+WITH days AS ({_days_sql(lo, hi)}),
+act AS ({_activity_for(lo, hi)}),
 b AS ({bookings}),
 i AS ({installs}),
 dau AS (SELECT event_day, count(DISTINCT user_id) AS v FROM act
@@ -383,69 +398,62 @@ def _mobile_bookings_sql(app: str) -> str:
     return f"SELECT event_day, sum(amount_paid_usd) AS v FROM mobile_payments WHERE app = '{app}' GROUP BY 1"
 
 
-KPI_WEB_SQL = _calendar_kpi_sql(
-    "PlayHub Web",
-    "PlayHub Web",
-    "SELECT event_day, sum(amount_paid) AS v FROM direct_payments "
-    "WHERE site = 'playhub.example' AND (device IS NULL OR device = 'web') GROUP BY 1",
-    "SELECT first_day AS event_day, count(*) AS v FROM (SELECT user_id, min(event_day) AS first_day "
-    "FROM web_history WHERE platform = 'web' AND user_id IS NOT NULL GROUP BY 1) GROUP BY 1",
-    _ads_sql("app = 'playhub'"),
-)
+def _web_sql(lo=REPORT_LO, hi=REPORT_HI) -> str:
+    return _calendar_kpi_sql(
+        "PlayHub Web",
+        "PlayHub Web",
+        "SELECT event_day, sum(amount_paid) AS v FROM direct_payments "
+        "WHERE site = 'playhub.example' AND (device IS NULL OR device = 'web') GROUP BY 1",
+        "SELECT first_day AS event_day, count(*) AS v FROM (SELECT user_id, min(event_day) AS first_day "
+        "FROM web_history WHERE platform = 'web' AND user_id IS NOT NULL GROUP BY 1) GROUP BY 1",
+        _ads_sql("app = 'playhub'"),
+        lo, hi,
+    )
 
-KPI_CANVAS_SQL = _calendar_kpi_sql(
-    "PlayHub Social",
-    "PlayHub Social",
-    "SELECT event_day, sum(amount_paid) AS v FROM direct_payments WHERE site = 'canvas' "
-    "AND (device IS NULL OR device = 'web') AND payment_type_id IN (8, 13) GROUP BY 1",
-    _registry_sql("PlayHub Social", "device = 'web'"),
-    _ads_sql("app = 'lucky harbor' AND platform = 'social'"),
-)
 
-KPI_MOBILE_SQL = _calendar_kpi_sql(
-    "Lucky Harbor Casino",
-    "Lucky Harbor Casino",
-    _mobile_bookings_sql("Lucky Harbor Casino"),
-    _registry_sql("Lucky Harbor Casino"),
-    _ads_sql("app = 'lucky harbor' AND platform <> 'social'"),
-)
+def _canvas_sql(lo=REPORT_LO, hi=REPORT_HI) -> str:
+    return _calendar_kpi_sql(
+        "PlayHub Social",
+        "PlayHub Social",
+        "SELECT event_day, sum(amount_paid) AS v FROM direct_payments WHERE site = 'canvas' "
+        "AND (device IS NULL OR device = 'web') AND payment_type_id IN (8, 13) GROUP BY 1",
+        _registry_sql("PlayHub Social", "device = 'web'"),
+        _ads_sql("app = 'lucky harbor' AND platform = 'social'"),
+        lo, hi,
+    )
 
-KPI_SOLITAIRE_SQL = _calendar_kpi_sql(
-    "Peak Patience",
-    "Peak Patience",
-    _mobile_bookings_sql("Peak Patience"),
-    _registry_sql("Peak Patience"),
-    _ads_sql("app = 'peak patience'"),
-)
 
-KPI_GRAND_SQL = _calendar_kpi_sql(
-    "Grand Casino",
-    "Harbor Grand Casino",
-    _mobile_bookings_sql("Harbor Grand Casino"),
-    _registry_sql("Harbor Grand Casino"),
-    None,
-)
+def _mobile_app_sql(name: str, app: str, ads: str | None, lo=REPORT_LO, hi=REPORT_HI) -> str:
+    return _calendar_kpi_sql(name, app, _mobile_bookings_sql(app), _registry_sql(app), ads, lo, hi)
 
-KPI_CASH_SQL = _calendar_kpi_sql(
-    "Cash Clash",
-    "Cash Clash",
-    "SELECT event_day, sum(nar) AS v FROM studio_metrics WHERE studio = 'clash' GROUP BY 1",
-    _registry_sql("Cash Clash"),
-    _ads_sql("app = 'lucky harbor' AND platform <> 'social'"),
-)
 
-KPI_HOLDBACK_SQL = _calendar_kpi_sql(
-    "Spin Wheel Slots",
-    "SpinWheel App",
-    "SELECT event_day, sum(CAST(attr9 AS DECIMAL(18,2))) AS v FROM server_events WHERE event_type_id = 10 "
-    "AND attr24 NOT IN (SELECT hold_back_id FROM holdback_ids) GROUP BY 1",
-    "SELECT first_seen AS event_day, count(DISTINCT synthetic_id) AS v FROM app_installs WHERE app = 'SpinWheel App' "
-    "AND synthetic_id NOT IN (SELECT hold_back_id FROM holdback_ids) GROUP BY 1",
-    None,
-)
+def _cash_sql(lo=REPORT_LO, hi=REPORT_HI) -> str:
+    return _calendar_kpi_sql(
+        "Cash Clash",
+        "Cash Clash",
+        "SELECT event_day, sum(nar) AS v FROM studio_metrics WHERE studio = 'clash' GROUP BY 1",
+        _registry_sql("Cash Clash"),
+        _ads_sql("app = 'lucky harbor' AND platform <> 'social'"),
+        lo, hi,
+    )
 
-KPI_FAMILY_SQL = f"""
-WITH act AS ({ACTIVITY_UNION_SQL}),
+
+def _holdback_sql(lo=REPORT_LO, hi=REPORT_HI) -> str:
+    return _calendar_kpi_sql(
+        "Spin Wheel Slots",
+        "SpinWheel App",
+        "SELECT event_day, sum(CAST(attr9 AS DECIMAL(18,2))) AS v FROM server_events WHERE event_type_id = 10 "
+        "AND attr24 NOT IN (SELECT hold_back_id FROM holdback_ids) GROUP BY 1",
+        "SELECT first_seen AS event_day, count(DISTINCT synthetic_id) AS v FROM app_installs WHERE app = 'SpinWheel App' "
+        "AND synthetic_id NOT IN (SELECT hold_back_id FROM holdback_ids) GROUP BY 1",
+        None,
+        lo, hi,
+    )
+
+
+def _family_sql(lo=REPORT_LO, hi=REPORT_HI) -> str:
+    return f"""
+WITH act AS ({_activity_for(lo, hi)}),
 feed AS (
   SELECT event_day, gross_bookings, new_users,
          CASE WHEN app = 'REEL PARTY' THEN 'Reel Party'
@@ -455,7 +463,7 @@ feed AS (
               ELSE 'Bingo Party Other' END AS app_name
   FROM studio_metrics
   WHERE studio = 'party' AND platform IS NOT NULL AND platform <> 'hub_pc'
-    AND event_day BETWEEN DATE '2026-12-29' AND DATE '2026-12-31'),
+    AND event_day BETWEEN DATE '{lo}' AND DATE '{hi}'),
 f AS (SELECT app_name, event_day, sum(gross_bookings) AS b, sum(new_users) AS i FROM feed
       WHERE app_name <> 'Bingo Party Other' GROUP BY 1, 2),
 dau AS (SELECT app, event_day, count(DISTINCT user_id) AS v FROM act WHERE user_id IS NOT NULL GROUP BY 1, 2),
@@ -473,18 +481,22 @@ FROM f LEFT JOIN dau ON dau.app = f.app_name AND dau.event_day = f.event_day
 LEFT JOIN mau ON mau.app_name = f.app_name AND mau.event_day = f.event_day
 """
 
-KPI_POKER_SQL = """
+
+def _poker_sql(lo=REPORT_LO, hi=REPORT_HI) -> str:
+    return f"""
 SELECT event_day, 'Card Table Poker' AS app_name,
        CAST(coalesce(sum(transactional_bookings), 0) AS DECIMAL(18,2)) AS transactional_bookings,
        CAST(0 AS BIGINT) AS daily_active_users, CAST(0 AS BIGINT) AS monthly_active_users,
        CAST(coalesce(sum(previous_day_installs), 0) AS BIGINT) AS installs,
        CAST(coalesce(sum(previous_day_ua_spend), 0) AS DECIMAL(18,2)) AS user_acquisition_spend,
        CAST(coalesce(sum(advertising_revenue), 0) AS DECIMAL(18,2)) AS advertising_revenue
-FROM studio_metrics WHERE studio = 'cardroom' AND event_day BETWEEN DATE '2026-12-29' AND DATE '2026-12-31'
+FROM studio_metrics WHERE studio = 'cardroom' AND event_day BETWEEN DATE '{lo}' AND DATE '{hi}'
 GROUP BY event_day
 """
 
-KPI_PARTNER_SQL = """
+
+def _partner_sql(lo=REPORT_LO, hi=REPORT_HI) -> str:
+    return f"""
 SELECT event_day, 'Disco Reels' AS app_name,
        CAST(coalesce(sum(transactional_bookings), 0) AS DECIMAL(18,2)) AS transactional_bookings,
        CAST(coalesce(sum(daily_active_users), 0) AS BIGINT) AS daily_active_users,
@@ -492,17 +504,46 @@ SELECT event_day, 'Disco Reels' AS app_name,
        CAST(coalesce(sum(installs), 0) AS BIGINT) AS installs,
        CAST(0 AS DECIMAL(18,2)) AS user_acquisition_spend,
        CAST(0 AS DECIMAL(18,2)) AS advertising_revenue
-FROM studio_metrics WHERE studio = 'disco' AND event_day BETWEEN DATE '2026-12-29' AND DATE '2026-12-31'
+FROM studio_metrics WHERE studio = 'disco' AND event_day BETWEEN DATE '{lo}' AND DATE '{hi}'
 GROUP BY event_day
 """
 
-DAILY_KPIS_SQL = " UNION ALL ".join(
-    f"SELECT * FROM ({q})"
-    for q in (
-        KPI_WEB_SQL, KPI_CANVAS_SQL, KPI_MOBILE_SQL, KPI_SOLITAIRE_SQL, KPI_GRAND_SQL, KPI_CASH_SQL,
-        KPI_FAMILY_SQL, KPI_POKER_SQL, KPI_PARTNER_SQL, KPI_HOLDBACK_SQL,
+
+MOBILE_AD_SQL = "app = 'lucky harbor' AND platform <> 'social'"
+
+
+def report_sql(lo: str, hi: str) -> str:
+    """Every product's KPI rows for report days lo..hi, in plain SQL."""
+    parts = (
+        _web_sql(lo, hi),
+        _canvas_sql(lo, hi),
+        _mobile_app_sql("Lucky Harbor Casino", "Lucky Harbor Casino", _ads_sql(MOBILE_AD_SQL), lo, hi),
+        _mobile_app_sql("Peak Patience", "Peak Patience", _ads_sql("app = 'peak patience'"), lo, hi),
+        _mobile_app_sql("Grand Casino", "Harbor Grand Casino", None, lo, hi),
+        _cash_sql(lo, hi),
+        _family_sql(lo, hi),
+        _poker_sql(lo, hi),
+        _partner_sql(lo, hi),
+        _holdback_sql(lo, hi),
     )
-)
+    return " UNION ALL ".join(f"SELECT * FROM ({q})" for q in parts)
+
+
+KPI_WEB_SQL = _web_sql()
+KPI_CANVAS_SQL = _canvas_sql()
+KPI_MOBILE_SQL = _mobile_app_sql("Lucky Harbor Casino", "Lucky Harbor Casino", _ads_sql(MOBILE_AD_SQL))
+KPI_SOLITAIRE_SQL = _mobile_app_sql("Peak Patience", "Peak Patience", _ads_sql("app = 'peak patience'"))
+KPI_GRAND_SQL = _mobile_app_sql("Grand Casino", "Harbor Grand Casino", None)
+KPI_CASH_SQL = _cash_sql()
+KPI_HOLDBACK_SQL = _holdback_sql()
+KPI_FAMILY_SQL = _family_sql()
+KPI_POKER_SQL = _poker_sql()
+KPI_PARTNER_SQL = _partner_sql()
+
+DAILY_KPIS_SQL = report_sql(REPORT_LO, REPORT_HI)
+# The backfill of 2026-11-01 .. 2026-12-31 (also the final content of the
+# resumable backfill and of the streamed KPI table).
+KPI_BACKFILL_SQL = report_sql("2026-11-01", "2026-12-31")
 
 SPINE_ZERO_FILL_SQL = """
 WITH days AS (SELECT CAST(range AS DATE) AS event_day

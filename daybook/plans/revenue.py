@@ -19,6 +19,7 @@ from daybook.functions.calendar import day_range
 from daybook.functions.columns import safe_ratio
 from daybook.operators.exclusion import exclude_ids
 from daybook.plans import catalogue as cat
+from daybook.plans.daily import KPI_BACKFILL_SQL
 from daybook.plans.defaults import BACKFILL_HI, BACKFILL_LO, SPAN_HI, SPAN_LO
 from daybook.plans.report import build_report
 from daybook.sources.tables import Sources
@@ -427,3 +428,22 @@ FROM c LEFT JOIN mobile_payments p ON p.app = c.app AND p.synthetic_id = c.synth
   AND p.event_day BETWEEN c.first_seen AND c.first_seen + 30
 GROUP BY 1, 2
 """
+
+ARPDAU_SQL = f"""
+SELECT event_day, app_name, transactional_bookings, daily_active_users,
+       CASE WHEN daily_active_users = 0 OR daily_active_users IS NULL OR transactional_bookings IS NULL THEN NULL
+            ELSE CAST(transactional_bookings AS DOUBLE) / daily_active_users END AS arpdau
+FROM ({KPI_BACKFILL_SQL})
+"""
+
+WEEK_OVER_WEEK_SQL = f"""
+WITH r AS (SELECT event_day, app_name, daily_active_users, transactional_bookings FROM ({KPI_BACKFILL_SQL}))
+SELECT r.event_day, r.app_name, r.daily_active_users, r.transactional_bookings,
+       p.daily_active_users AS prior_dau, p.transactional_bookings AS prior_bookings,
+       CASE WHEN p.daily_active_users IS NULL OR p.daily_active_users = 0 THEN NULL
+            ELSE CAST(r.daily_active_users AS DOUBLE) / p.daily_active_users - 1 END AS dau_change,
+       CASE WHEN p.transactional_bookings IS NULL OR p.transactional_bookings = 0 THEN NULL
+            ELSE CAST(r.transactional_bookings AS DOUBLE) / CAST(p.transactional_bookings AS DOUBLE) - 1 END
+         AS bookings_change
+FROM r LEFT JOIN r AS p ON p.app_name = r.app_name AND p.event_day = r.event_day - 7
+"""

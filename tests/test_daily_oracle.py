@@ -40,3 +40,16 @@ def test_daily_kpis_matches_sql(spark, sf_dir):
     from daybook.plans import jobs
 
     assert_same(jobs.daily_kpis(spark, sf_dir), sf_dir, daily.DAILY_KPIS_SQL)
+
+
+def test_backfill_matches_sql(spark, sf_dir):
+    from daybook.plans import jobs
+
+    assert_same(jobs.kpi_backfill(spark, sf_dir), sf_dir, daily.KPI_BACKFILL_SQL)
+
+
+def test_backfill_ratios_match_sql(spark, sf_dir):
+    from daybook.plans import revenue
+
+    assert_same(revenue.arpdau(spark, sf_dir), sf_dir, revenue.ARPDAU_SQL)
+    assert_same(revenue.week_over_week(spark, sf_dir), sf_dir, revenue.WEEK_OVER_WEEK_SQL)
