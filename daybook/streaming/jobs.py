@@ -26,6 +26,7 @@ from daybook.operators.exclusion import exclude_ids, list_facts
 from daybook.operators.metrics import tagged_rows
 from daybook.operators.table import VersionedTable
 from daybook.plans import catalogue as cat
+from daybook.plans.daily import ACTIVITY_SET_SQL_TEMPLATE, INSTALLS_FIRST_SEEN_SQL
 from daybook.functions.calendar import day_range
 from daybook.plans.defaults import BACKFILL_HI, BACKFILL_LO, RESTATED_DAYS
 from daybook.plans.report import build_report
@@ -324,3 +325,57 @@ def stream_kpis(spark: SparkSession, source_dir: str, work: str | None = None, l
         run_to_end(stream_table(spark, source_dir, name).writeStream.foreachBatch(sink), f"{work}/checkpoint/{name}")
         result = sink
     return result.read()
+
+
+# ---------------------------------------------------------------------------
+# Final content of the stream jobs, once every row is read, in plain SQL
+# (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+STREAM_BOOKINGS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM direct_payments), m AS (SELECT DISTINCT * FROM mobile_payments),
+r AS (SELECT CASE WHEN site = 'playhub.example' AND (device IS NULL OR device = 'web') THEN 'PlayHub Web'
+                  WHEN site = 'canvas' AND (device IS NULL OR device = 'web') AND payment_type_id IN (8, 13)
+                  THEN 'PlayHub Social' END AS app_name, event_day, amount_paid AS amount FROM d
+      UNION ALL SELECT app, event_day, amount_paid_usd FROM m)
+SELECT app_name, event_day, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS transactional_bookings
+FROM r WHERE app_name IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_AD_REVENUE_SQL = """
+WITH a AS (SELECT CAST(event_date AS DATE) AS event_day, * FROM ad_daily WHERE vendor <> 'Cubeads'),
+r AS (SELECT 'PlayHub Web' AS app_name, event_day, revenue FROM a WHERE app = 'playhub'
+      UNION ALL SELECT 'PlayHub Social', event_day, revenue FROM a WHERE app = 'lucky harbor' AND platform = 'social'
+      UNION ALL SELECT 'Lucky Harbor Casino', event_day, revenue FROM a WHERE app = 'lucky harbor' AND platform <> 'social'
+      UNION ALL SELECT 'Cash Clash', event_day, revenue FROM a WHERE app = 'lucky harbor' AND platform <> 'social'
+      UNION ALL SELECT 'Peak Patience', event_day, revenue FROM a WHERE app = 'peak patience')
+SELECT app_name, event_day, CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS advertising_revenue FROM r GROUP BY 1, 2
+"""
+
+STREAM_HOLDBACK_BOOKINGS_SQL = """
+SELECT event_day, CAST(sum(CAST(attr9 AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS transactional_bookings
+FROM server_events WHERE event_type_id = 10 AND attr24 NOT IN (SELECT hold_back_id FROM holdback_ids)
+GROUP BY 1
+"""
+
+
+
+_ALL_ACTIVITY_SQL = ACTIVITY_SET_SQL_TEMPLATE.format(lo="1900-01-01", hi="2999-12-31")
+
+STREAM_ACTIVITY_DEDUP_SQL = _ALL_ACTIVITY_SQL
+
+STREAM_DAU_SQL = f"""
+SELECT app, event_day, CAST(count(DISTINCT user_id) AS BIGINT) AS daily_active_users
+FROM ({_ALL_ACTIVITY_SQL}) WHERE user_id IS NOT NULL AND app IN ('PlayHub Web', 'Cash Clash')
+GROUP BY 1, 2
+"""
+
+STREAM_FIRST_SEEN_SQL = INSTALLS_FIRST_SEEN_SQL.replace(
+    "WHERE first_day BETWEEN DATE '2026-10-01' AND DATE '2026-12-31'\n", ""
+)
+
+STREAM_LATE_AUDIT_SQL = """
+SELECT attr1, event_day, CAST(count(*) AS BIGINT) AS late_events,
+       CAST(count(*) FILTER (WHERE event_name = 'pageview') AS BIGINT) AS late_pageviews
+FROM site_events WHERE loaded_at >= CAST(event_day + 3 AS TIMESTAMP) GROUP BY 1, 2
+"""

@@ -4,6 +4,8 @@ neither lose nor repeat rows."""
 import datetime as dt
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from daybook.operators.activity import daily_active
@@ -44,43 +46,16 @@ def test_stream_first_seen_equals_batch(spark, sf_dir):
     _same(s.stream_first_seen(spark, sf_dir), batch)
 
 
-STREAM_BOOKINGS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM direct_payments), m AS (SELECT DISTINCT * FROM mobile_payments),
-r AS (SELECT CASE WHEN site = 'playhub.example' AND (device IS NULL OR device = 'web') THEN 'PlayHub Web'
-                  WHEN site = 'canvas' AND (device IS NULL OR device = 'web') AND payment_type_id IN (8, 13)
-                  THEN 'PlayHub Social' END AS app_name, event_day, amount_paid AS amount FROM d
-      UNION ALL SELECT app, event_day, amount_paid_usd FROM m)
-SELECT app_name, event_day, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS transactional_bookings
-FROM r WHERE app_name IS NOT NULL GROUP BY 1, 2
-"""
-
-STREAM_AD_REVENUE_SQL = """
-WITH a AS (SELECT CAST(event_date AS DATE) AS event_day, * FROM ad_daily WHERE vendor <> 'Cubeads'),
-r AS (SELECT 'PlayHub Web' AS app_name, event_day, revenue FROM a WHERE app = 'playhub'
-      UNION ALL SELECT 'PlayHub Social', event_day, revenue FROM a WHERE app = 'lucky harbor' AND platform = 'social'
-      UNION ALL SELECT 'Lucky Harbor Casino', event_day, revenue FROM a WHERE app = 'lucky harbor' AND platform <> 'social'
-      UNION ALL SELECT 'Cash Clash', event_day, revenue FROM a WHERE app = 'lucky harbor' AND platform <> 'social'
-      UNION ALL SELECT 'Peak Patience', event_day, revenue FROM a WHERE app = 'peak patience')
-SELECT app_name, event_day, CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS advertising_revenue FROM r GROUP BY 1, 2
-"""
-
-STREAM_HOLDBACK_SQL = """
-SELECT event_day, CAST(sum(CAST(attr9 AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS transactional_bookings
-FROM server_events WHERE event_type_id = 10 AND attr24 NOT IN (SELECT hold_back_id FROM holdback_ids)
-GROUP BY 1
-"""
-
-
 def test_stream_bookings_counts_each_transaction_once(spark, sf_dir):
-    assert_same(s.stream_bookings(spark, sf_dir), sf_dir, STREAM_BOOKINGS_SQL)
+    assert_same(s.stream_bookings(spark, sf_dir), sf_dir, s.STREAM_BOOKINGS_SQL)
 
 
 def test_stream_ad_revenue(spark, sf_dir):
-    assert_same(s.stream_ad_revenue(spark, sf_dir), sf_dir, STREAM_AD_REVENUE_SQL)
+    assert_same(s.stream_ad_revenue(spark, sf_dir), sf_dir, s.STREAM_AD_REVENUE_SQL)
 
 
 def test_stream_holdback_bookings(spark, sf_dir):
-    assert_same(s.stream_holdback_bookings(spark, sf_dir), sf_dir, STREAM_HOLDBACK_SQL)
+    assert_same(s.stream_holdback_bookings(spark, sf_dir), sf_dir, s.STREAM_HOLDBACK_BOOKINGS_SQL)
 
 
 def test_restart_with_new_files_neither_loses_nor_repeats(spark, sf_dir):
@@ -127,3 +102,17 @@ def test_stream_first_seen_moves_a_user_to_an_earlier_day(spark):
     spark.createDataFrame(earlier, schema).coalesce(1).write.mode("append").parquet(table)
     final = {r.event_day: r.installs for r in s.stream_first_seen(spark, root, work=work).collect()}
     assert final == {dt.date(2026, 12, 1): 1, dt.date(2026, 12, 10): 1, dt.date(2026, 12, 12): 1}
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (s.stream_dau, s.STREAM_DAU_SQL),
+        (s.stream_activity_dedup, s.STREAM_ACTIVITY_DEDUP_SQL),
+        (s.stream_first_seen, s.STREAM_FIRST_SEEN_SQL),
+        (s.stream_late_audit, s.STREAM_LATE_AUDIT_SQL),
+    ],
+    ids=["stream_dau", "stream_activity_dedup", "stream_first_seen", "stream_late_audit"],
+)
+def test_stream_final_content_matches_sql(spark, sf_dir, job, sql):
+    assert_same(job(spark, sf_dir), sf_dir, sql)
