@@ -24,6 +24,7 @@ from daybook.operators.table import VersionedTable, committed, list_children, re
 from daybook.functions.columns import user_key
 from daybook.plans import catalogue as cat
 from daybook.plans.catalogue import CATALOGUE, by_name
+from daybook.plans.daily import report_sql
 from daybook.plans.defaults import AS_OF, BACKFILL_HI, BACKFILL_LO, REPLAY_FIRST, REPLAY_LAST
 from daybook.plans.report import MAU_DAYS, build_report
 from daybook.plans.specs import ProductSpec
@@ -346,3 +347,37 @@ def daily_run_replay(
         refresh(spark, table, fresh, report_window(day))
         day += dt.timedelta(days=1)
     return table.read()
+
+
+# The final table of the standard replay (runs as of 2026-11-01 .. 2027-01-01)
+# in plain SQL (DuckDB dialect): day x's row is the report of the run as of
+# r = min(x + 3, last day), whose site products count only activity whose
+# first site event was loaded before r's midnight.
+_REPLAY_LO, _REPLAY_HI, _REPLAY_LAST = "2026-10-29", "2026-12-31", "2027-01-01"
+DAILY_RUN_REPLAY_SQL = f"""
+WITH base AS ({report_sql(_REPLAY_LO, _REPLAY_HI)}),
+days AS (SELECT CAST(range AS DATE) AS x,
+                least(CAST(range AS DATE) + 3, DATE '{_REPLAY_LAST}') AS r
+         FROM range(DATE '{_REPLAY_LO}', DATE '{_REPLAY_HI}' + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+site AS (
+  SELECT app, event_day, user_id, min(loaded_at) AS first_loaded FROM (
+    SELECT 'PlayHub Web' AS app, event_day, substr(attr4, 1, 80) AS user_id, loaded_at FROM site_events
+     WHERE attr1 = 'playhub.example' AND event_name = 'pageview'
+    UNION ALL
+    SELECT 'Cash Clash', CAST(event_time AS DATE), substr(attr4, 1, 80), loaded_at FROM site_events
+     WHERE attr1 = 'cashclash.example' AND event_name = 'pageview')
+  WHERE user_id IS NOT NULL GROUP BY 1, 2, 3),
+dau AS (SELECT s.app, d.x, count(DISTINCT s.user_id) AS v FROM days d
+        JOIN site s ON s.event_day = d.x AND s.first_loaded < CAST(d.r AS TIMESTAMP) GROUP BY 1, 2),
+mau AS (SELECT s.app, d.x, count(DISTINCT s.user_id) AS v FROM days d
+        JOIN site s ON s.event_day BETWEEN d.x - 29 AND d.x AND s.first_loaded < CAST(d.r AS TIMESTAMP) GROUP BY 1, 2)
+SELECT b.event_day, b.app_name, b.transactional_bookings,
+       CASE WHEN b.app_name IN ('PlayHub Web', 'Cash Clash') THEN CAST(coalesce(dau.v, 0) AS BIGINT)
+            ELSE b.daily_active_users END AS daily_active_users,
+       CASE WHEN b.app_name IN ('PlayHub Web', 'Cash Clash') THEN CAST(coalesce(mau.v, 0) AS BIGINT)
+            ELSE b.monthly_active_users END AS monthly_active_users,
+       b.installs, b.user_acquisition_spend, b.advertising_revenue
+FROM base b
+LEFT JOIN dau ON dau.app = b.app_name AND dau.x = b.event_day
+LEFT JOIN mau ON mau.app = b.app_name AND mau.x = b.event_day
+"""

@@ -155,3 +155,10 @@ def test_replay_equals_sequential_daily_runs(spark, sf_dir):
     fast = jobs.daily_run_replay(spark, sf_dir, first, last, table_root=tempfile.mkdtemp(prefix="replay-fast-"))
     slow = jobs.replay_sequential(spark, sf_dir, first, last, table_root=tempfile.mkdtemp(prefix="replay-slow-"))
     assert rows_of_spark(fast) == rows_of_spark(slow)
+
+
+def test_replay_matches_sql(spark, sf_dir):
+    from tests.oracle import assert_same
+
+    final = jobs.daily_run_replay(spark, sf_dir, table_root=tempfile.mkdtemp(prefix="replay-sql-"))
+    assert_same(final, sf_dir, jobs.DAILY_RUN_REPLAY_SQL)
