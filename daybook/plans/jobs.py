@@ -29,7 +29,8 @@ from daybook.plans.defaults import AS_OF, BACKFILL_HI, BACKFILL_LO, REPLAY_FIRST
 from daybook.plans.report import MAU_DAYS, build_report
 from daybook.plans.specs import ProductSpec
 from daybook.session import work_dir
-from daybook.sources.schemas import KPI_SCHEMA
+from daybook.operators.activity import unify_activity
+from daybook.sources.schemas import ACTIVITY_SCHEMA, KPI_SCHEMA
 from daybook.sources.tables import Sources
 
 # Days a daily run restates: as_of-3 .. as_of-1.
@@ -42,9 +43,10 @@ def fresh_rows(
     window: Window,
     products: Sequence[ProductSpec] = CATALOGUE,
     check: bool = True,
+    activity_set: DataFrame | None = None,
 ) -> DataFrame:
     """The report rows of ``window``, checkpointed and checked."""
-    rows = build_report(spark, tables, window, products).checkpoint(eager=True)
+    rows = build_report(spark, tables, window, products, activity_set=activity_set).checkpoint(eager=True)
     if check:
         assert_kpis(spark, rows, [p.name for p in products if p.calendar], window)
     return rows
@@ -161,6 +163,11 @@ class ChunkedBackfill:
     chunks and redoes an unfinished one whole in a new attempt folder, so a
     half-written attempt is never read. The KPI table is published only when
     every chunk is finished.
+
+    The activity set of the whole range (and the 29 days before it) is
+    written once to ``<work>/activity`` and every chunk reads its days from
+    there, so overlapping 30-day windows do not re-read the activity feeds;
+    after a restart the committed set is reused.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], window: Window, work: str, chunk_days: int = 10):
@@ -180,16 +187,29 @@ class ChunkedBackfill:
                 return f"{base}/{name}"
         return None
 
+    def activity(self) -> DataFrame:
+        """The range's activity set, written to the work folder once."""
+        base = f"{self.work}/activity"
+        done = [n for n in sorted(list_children(self.spark, base)) if committed(self.spark, f"{base}/{n}")]
+        if not done:
+            unify_activity(self.tables, cat.ACTIVITY_FEEDS, self.window.lookback(MAU_DAYS)).write.parquet(
+                f"{base}/attempt={uuid.uuid4().hex}"
+            )
+            done = [n for n in sorted(list_children(self.spark, base)) if committed(self.spark, f"{base}/{n}")]
+        return self.spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{base}/{done[0]}")
+
     def run(self, stop_after: int | None = None) -> bool:
         """Compute unfinished chunks in order; ``stop_after`` stops after that many
         (a planned stop). True when every chunk is finished."""
         done_now = 0
+        activity = None
         for chunk in self.chunks:
             if self.finished(chunk):
                 continue
             if stop_after is not None and done_now >= stop_after:
                 return False
-            rows = fresh_rows(self.spark, self.tables, chunk)
+            activity = activity if activity is not None else self.activity()
+            rows = fresh_rows(self.spark, self.tables, chunk, activity_set=activity)
             rows.write.parquet(f"{self._chunk_dir(chunk)}/attempt={uuid.uuid4().hex}")
             done_now += 1
         return all(self.finished(c) for c in self.chunks)
