@@ -133,7 +133,8 @@ def churn_propensity(spark: SparkSession, source_dir: str, last_day=SPAN_HI, hor
     )
 
 
-PAYER_FEATURES = ["active_days_3", "sessions_3", "is_ios", "is_android", "organic"]
+_APP_FEATURES = [f"app_{i}" for i in range(len(cat.MOBILE_APPS))]
+PAYER_FEATURES = ["active_days_3", "sessions_3", "is_ios", "is_android", "organic", *_APP_FEATURES]
 
 
 def _install_frame(tables, lo, hi, days: int = 7) -> DataFrame:
@@ -141,7 +142,7 @@ def _install_frame(tables, lo, hi, days: int = 7) -> DataFrame:
         tables["app_installs"]
         .where(F.col("app").isin(list(cat.MOBILE_APPS)) & F.col("synthetic_id").isNotNull() & day_range(lo, hi).contains(F.col("first_seen")))
         .groupBy("app", "synthetic_id")
-        .agg(F.min("first_seen").alias("first_seen"), F.first("install_source", ignorenulls=True).alias("install_source"))
+        .agg(F.min("first_seen").alias("first_seen"), F.min("install_source").alias("install_source"))
     )
     early = (
         tables["mobile_activity"].where(F.col("synthetic_id").isNotNull())
@@ -166,6 +167,7 @@ def _install_frame(tables, lo, hi, days: int = 7) -> DataFrame:
         "app", "synthetic_id", "first_seen",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ("active_days_3", "sessions_3", "is_ios", "is_android")],
         F.when(F.lower("install_source") == "organic", 1.0).otherwise(0.0).alias("organic"),
+        *[F.when(F.col("app") == app, 1.0).otherwise(0.0).alias(name) for app, name in zip(cat.MOBILE_APPS, _APP_FEATURES)],
         F.coalesce(F.col("paid"), F.lit(0.0)).alias("label"),
     )
 
