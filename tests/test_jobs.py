@@ -162,3 +162,20 @@ def test_replay_matches_sql(spark, sf_dir):
 
     final = jobs.daily_run_replay(spark, sf_dir, table_root=tempfile.mkdtemp(prefix="replay-sql-"))
     assert_same(final, sf_dir, jobs.DAILY_RUN_REPLAY_SQL)
+
+
+def test_product_policy_replaces_that_products_whole_history(spark, sf_dir, backfill):
+    from dataclasses import replace
+
+    products = tuple(replace(p, refresh="product") if p.name == "Card Table Poker" else p for p in CATALOGUE)
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="policy-"))
+    table.publish(_stored(spark, backfill))
+    as_of = dt.date(2026, 12, 20)
+    fresh = report_for(spark, Sources(spark, sf_dir), as_of).checkpoint(eager=True)
+    jobs.refresh(spark, table, fresh, report_window(as_of), products)
+    out = table.read()
+    poker = F.col("app_name") == "Card Table Poker"
+    assert rows_of_spark(out.where(poker)) == rows_of_spark(fresh.where(poker))
+    lo = report_window(as_of).lo
+    others_old = out.where(~poker & (F.col("event_day") < F.lit(lo)))
+    assert others_old.count() > 0 and others_old.where(F.col("installs") != -1).count() == 0

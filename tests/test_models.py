@@ -50,3 +50,8 @@ def test_payer_scores_cover_every_install(spark, sf_dir):
     n = scores.count()
     assert n == scores.select("app", "synthetic_id").distinct().count() > 0
     assert scores.where((F.col("purchase_probability") < 0) | (F.col("purchase_probability") > 1)).count() == 0
+
+
+def test_payer_model_beats_chance_on_held_out_installs(spark, sf_dir):
+    _, auc, _ = models.payer_model(spark, sf_dir)
+    assert auc > 0.55
