@@ -179,3 +179,29 @@ def test_product_policy_replaces_that_products_whole_history(spark, sf_dir, back
     lo = report_window(as_of).lo
     others_old = out.where(~poker & (F.col("event_day") < F.lit(lo)))
     assert others_old.count() > 0 and others_old.where(F.col("installs") != -1).count() == 0
+
+
+def test_late_event_is_counted_on_restatement_and_older_rows_stay(spark, sf_dir):
+    from pyspark.sql import Row
+
+    tables = Sources(spark, sf_dir)
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="late-"))
+    jobs.run_daily(spark, tables, table, dt.date(2026, 12, 30))
+    jobs.run_daily(spark, tables, table, dt.date(2026, 12, 31))
+    before = rows_of_spark(table.read())
+    # A made-up pageview of a new visitor on Dec 28, arriving after the run of Dec 31.
+    late = spark.createDataFrame(
+        [Row(event_id=-1, event_time=dt.datetime(2026, 12, 28, 9), event_day=dt.date(2026, 12, 28),
+             event_name="pageview", attr1="playhub.example", attr2="/", attr4="late-visitor-0001",
+             loaded_at=dt.datetime(2026, 12, 31, 6))],
+        tables["site_events"].schema,
+    )
+    arrived = tables.replace(site_events=tables["site_events"].unionByName(late))
+    jobs.run_daily(spark, arrived, table, dt.date(2026, 12, 31))
+    after = table.read()
+    web = (F.col("app_name") == "PlayHub Web") & (F.col("event_day") == F.lit(dt.date(2026, 12, 28)))
+    old = {(r[0], r[1]): r for r in before}
+    row = after.where(web).first()
+    assert row.daily_active_users == old[("2026-12-28", "PlayHub Web")][3] + 1
+    older = F.col("event_day") < F.lit(dt.date(2026, 12, 28))
+    assert rows_of_spark(after.where(older)) == [r for r in before if r[0] < "2026-12-28"]
