@@ -46,7 +46,7 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 _CHECKED: dict[tuple[str, int, int], T.StructType] = {}
 
 
-def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
@@ -66,7 +66,7 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = True)
     declared = SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
     path = table_path(root, name)
     if validate:
-        check_schema(name, _stored_schema(spark, path), declared)
+        check_schema(name, stored_schema(spark, path), declared)
     return spark.read.schema(declared).parquet(path)
 
 

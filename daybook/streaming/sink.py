@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.operators.table import VersionedTable
-from daybook.sources.schemas import SCHEMAS
-from daybook.sources.tables import table_path
+from daybook.operators.table import VersionedTable, path_exists
+from daybook.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
+from daybook.sources.tables import check_schema, stored_schema, table_path
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -35,7 +35,11 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A source table as a stream of its files, oldest first."""
     path = table_path(root, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    declared = SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
+    if path_exists(spark, path):
+        # Files already there must carry the declared columns and types, as for a batch read.
+        check_schema(name, stored_schema(spark, path), declared)
+    reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", files_per_batch)
     if _is_directory(spark, path):
         return reader.parquet(path)
     # A table stored as a single file: stream it through a pattern that matches it.
