@@ -20,26 +20,12 @@ def user_key(column: str | Column) -> Column:
     return F.substring(col.cast("string"), 1, ID_WIDTH)
 
 
-def day_of(column: str | Column) -> Column:
-    """The calendar day of a timestamp (or a date, unchanged)."""
-    col = F.col(column) if isinstance(column, str) else column
-    return F.to_date(col)
 
 
-def null_or_equals(column: str, value: str) -> Column:
-    """True when the column is NULL or equal to ``value``; a missing device counts as ``value``."""
-    return F.coalesce(F.col(column), F.lit(value)) == F.lit(value)
 
 
-def not_equal(column: str, value: str) -> Column:
-    """``column <> value`` under SQL rules: a NULL is neither kept nor counted as different."""
-    return F.col(column) != F.lit(value)
 
 
-def zero_if_null(column: str | Column) -> Column:
-    """The value, or 0 when it is NULL; coalesce widens the 0 to the column's type."""
-    col = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(col, F.lit(0))
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
