@@ -20,14 +20,6 @@ def user_key(column: str | Column) -> Column:
     return F.substring(col.cast("string"), 1, ID_WIDTH)
 
 
-
-
-
-
-
-
-
-
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator as a double, NULL when the denominator is 0 or NULL."""
     num = F.col(numerator) if isinstance(numerator, str) else numerator
