@@ -26,7 +26,7 @@ from daybook.plans import catalogue as cat
 from daybook.plans.catalogue import CATALOGUE, by_name
 from daybook.plans.daily import report_sql
 from daybook.plans.defaults import AS_OF, BACKFILL_HI, BACKFILL_LO, REPLAY_FIRST, REPLAY_LAST
-from daybook.plans.report import MAU_DAYS, build_report
+from daybook.plans.report import MAU_DAYS, build_activity_set, build_report
 from daybook.plans.specs import ProductSpec
 from daybook.session import work_dir
 from daybook.operators.activity import unify_activity
@@ -45,8 +45,17 @@ def fresh_rows(
     check: bool = True,
     activity_set: DataFrame | None = None,
 ) -> DataFrame:
-    """The report rows of ``window``, checkpointed and checked."""
+    """The report rows of ``window``, checkpointed and checked.
+
+    An activity set built here is released as soon as the rows are written to
+    the checkpoint folder, so a long session does not keep one per run.
+    """
+    owned = activity_set is None and any(p.uses_activity for p in products)
+    if owned:
+        activity_set = build_activity_set(tables, window)
     rows = build_report(spark, tables, window, products, activity_set=activity_set).checkpoint(eager=True)
+    if owned:
+        activity_set.unpersist()
     if check:
         assert_kpis(spark, rows, [p.name for p in products if p.calendar], window)
     return rows
@@ -332,7 +341,8 @@ def daily_run_replay(
     tables = Sources(spark, source_dir)
     table = kpi_table(spark, table_root, "daily_run_replay")
     span = Window(first - dt.timedelta(days=REPORT_DAYS), last - dt.timedelta(days=1))
-    base = build_report(spark, tables, span)
+    activity = build_activity_set(tables, span)
+    base = build_report(spark, tables, span, activity_set=activity)
     run = F.explode(
         F.sequence(
             F.greatest(F.date_add("event_day", 1), F.lit(first)),
@@ -356,6 +366,7 @@ def daily_run_replay(
         for c in KPI_SCHEMA.fieldNames()
     ]
     fresh_all = joined.select("run", *columns).checkpoint(eager=True)
+    activity.unpersist()
     calendar = [p.name for p in CATALOGUE if p.calendar]
     # Every run's rows are checked before the first run publishes anything.
     found = check_runs(spark, fresh_all, calendar, first, last, REPORT_DAYS).limit(100).collect()
