@@ -9,7 +9,7 @@ surrounding spaces count, so variants such as ``PlayHub.example`` or
 from __future__ import annotations
 
 from daybook.operators.activity import ActivityFeed
-from daybook.operators.classify import classify_sql, sql_in
+from daybook.operators.classify import classify_sql, sql_in, sql_string
 from daybook.operators.metrics import Measure
 from daybook.plans.specs import ZERO, ProductSpec
 
@@ -87,7 +87,7 @@ def _ads(rule: str) -> Measure:
 
 
 def _mobile_bookings(app: str) -> Measure:
-    return Measure("mobile_payments", "event_day", value="amount_paid_usd", where=f"app = '{app}'")
+    return Measure("mobile_payments", "event_day", value="amount_paid_usd", where=f"app = {sql_string(app)}")
 
 
 def _registry_installs(app: str, extra: str = "true", exclude: bool = False) -> Measure:
@@ -96,13 +96,13 @@ def _registry_installs(app: str, extra: str = "true", exclude: bool = False) ->
         "first_seen",
         kind="distinct",
         key="synthetic_id",
-        where=f"app = '{app}' AND {extra}",
+        where=f"app = {sql_string(app)} AND {extra}",
         exclude_key=exclude,
     )
 
 
 def _studio(studio: str, value: str | None = None, extra: str = "true") -> Measure:
-    where = f"studio = '{studio}' AND {extra}"
+    where = f"studio = {sql_string(studio)} AND {extra}"
     if value is None:
         return Measure("studio_metrics", "event_day", kind="rows", where=where)
     return Measure("studio_metrics", "event_day", value=value, where=where)
@@ -171,7 +171,7 @@ CASH = ProductSpec(
 
 
 def _party(label: str) -> ProductSpec:
-    rows = f"{PARTY_ROWS} AND {PARTY_LABEL} = '{label}'"
+    rows = f"{PARTY_ROWS} AND {PARTY_LABEL} = {sql_string(label)}"
     return ProductSpec(
         name=label,
         activity_label=label,
@@ -232,7 +232,7 @@ FAMILY = (REEL_PARTY, BINGO_CANVAS, BINGO_MOBILE)
 # with ``products=CATALOGUE + (TOURNAMENT,)`` and ``feeds=ACTIVITY_FEEDS + (TOURNAMENT_FEED,)``.
 TOURNAMENT_LABEL = "Tournament Arcade"
 TOURNAMENT_FEED = ActivityFeed(
-    table="tournament_activity", label=f"'{TOURNAMENT_LABEL}'", day="event_day", user="device_id"
+    table="tournament_activity", label=sql_string(TOURNAMENT_LABEL), day="event_day", user="device_id"
 )
 _CLOSED = "tourn_close_time IS NOT NULL AND game_name IS NOT NULL"
 TOURNAMENT = ProductSpec(
