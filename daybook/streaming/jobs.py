@@ -254,7 +254,7 @@ def stream_first_seen(spark: SparkSession, source_dir: str, work: str | None = N
 # a user's first web day to d, which changes d and any later day; other rows
 # change only their own day.
 _DAY_OF = {
-    "site_events": "event_day",
+    "site_events": cat.SITE_DAY,
     "mobile_activity": "event_day",
     "canvas_activity": "event_day",
     "bingo_activity": "to_date(active_on)",
@@ -267,11 +267,44 @@ _DAY_OF = {
     "server_events": "event_day",
 }
 _ACTIVITY_TABLES = {f.table for f in cat.ACTIVITY_FEEDS}
+_WHOLE_HISTORY = {"web_history", "app_installs"}
+
+
+class DayPartitionedAppend(AppendSink):
+    """Appends each micro-batch once, partitioned by the row's report day, so a
+    reader of a day window only opens that window's folders."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, day: str):
+        super().__init__(spark, root, schema)
+        self.day = day
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.committed_path(batch_id + 1):
+            return
+        rows = batch.withColumn("_day", F.expr(self.day))
+        rows.write.mode("errorifexists").partitionBy("_day").parquet(self.table.attempt_path(batch_id + 1))
+
+    def read_days(self, lo=None, hi=None) -> DataFrame:
+        """The arrived rows, only of days lo..hi when given."""
+        paths = [path for _, ok, path in self.table.versions() if ok]
+        columns = self.table.schema.fieldNames()
+        if not paths:
+            return self.spark.createDataFrame([], self.table.schema)
+        schema = T.StructType([*self.table.schema.fields, T.StructField("_day", T.DateType(), True)])
+        rows = self.spark.read.option("basePath", self.table.root).schema(schema).parquet(*paths)
+        if lo is not None:
+            rows = rows.where(F.col("_day").between(F.lit(lo), F.lit(hi)))
+        return rows.select(*columns)
 
 
 class KpiStreamSink:
     """Appends a source's micro-batch to its arrived copy once, then recomputes and
-    upserts the KPI rows of the days the batch can change."""
+    upserts the KPI rows of the days the batch can change.
+
+    The recompute reads from each arrived copy only the days its window needs
+    (the 30-day lookback for activity; all days only for the web presence
+    history, whose first web days reach back indefinitely).
+    """
 
     def __init__(self, spark: SparkSession, work: str, table: str, lo, hi, static: dict):
         from daybook.sources.schemas import KPI_SCHEMA
@@ -281,7 +314,16 @@ class KpiStreamSink:
         self.table = table
         self.lo, self.hi = lo, hi
         self.static = static
-        self.arrived = {name: AppendSink(spark, f"{work}/arrived/{name}", SCHEMAS_BY_NAME[name]) for name in _DAY_OF}
+        # Registries whose days reach back years stay unpartitioned: one folder
+        # per day of history would cost more than the rows it saves reading.
+        self.arrived = {
+            name: (
+                AppendSink(spark, f"{work}/arrived/{name}", SCHEMAS_BY_NAME[name])
+                if name in _WHOLE_HISTORY
+                else DayPartitionedAppend(spark, f"{work}/arrived/{name}", SCHEMAS_BY_NAME[name], day)
+            )
+            for name, day in _DAY_OF.items()
+        }
         self.result = VersionedTable(spark, f"{work}/kpis", KPI_SCHEMA)
 
     def _affected(self, batch: DataFrame):
@@ -296,12 +338,23 @@ class KpiStreamSink:
         first, last = max(first, self.lo), min(last, self.hi)
         return (first, last) if first <= last else None
 
+    def _arrived(self, name: str, first, last) -> DataFrame:
+        sink = self.arrived[name]
+        if name in _WHOLE_HISTORY:
+            rows = sink.read()
+            return rows if name == "web_history" else rows.where(
+                F.expr(_DAY_OF[name]).between(F.lit(first), F.lit(last))
+            )
+        if name in _ACTIVITY_TABLES:
+            return sink.read_days(first - dt.timedelta(days=29), last)
+        return sink.read_days(first, last)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.arrived[self.table](batch, batch_id)
         span = self._affected(batch)
         if span is None:
             return
-        tables = {name: sink.read() for name, sink in self.arrived.items()}
+        tables = {name: self._arrived(name, *span) for name in self.arrived}
         tables.update(self.static)
         fresh = build_report(self.spark, Sources(self.spark, None, tables), day_range(*span))
         stored = self.result.read()
