@@ -30,6 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.functions.calendar import Window
 from daybook.functions.columns import user_key
@@ -197,5 +198,5 @@ def _rolling_by_delta(rows: DataFrame, window: Window, days: int, name: str) ->
     return level.where(first <= last).select(
         "app",
         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias("event_day"),
-        F.col("users").cast("bigint").alias(name),
+        F.col("users").cast(T.LongType()).alias(name),
     )

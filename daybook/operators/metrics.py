@@ -29,12 +29,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.functions.calendar import Window
 from daybook.operators.exclusion import ListFacts, exclude_ids
 
-# Money and counts travel in one decimal column until the final cast.
-VALUE_TYPE = "decimal(38,2)"
+# Money and counts travel in one decimal column until the final cast. Casts
+# take DataType objects: a type given by name is parsed anew on every call.
+VALUE_TYPE = T.DecimalType(38, 2)
+TEXT = T.StringType()
 KINDS = ("sum", "rows", "distinct", "first_seen")
 
 
@@ -69,11 +72,13 @@ class Blocklist:
 
 
 def _tag(product: str, metric: str, m: Measure):
-    value = {
-        "sum": F.expr(m.value).cast(VALUE_TYPE) if m.value else None,
-        "rows": F.lit(1).cast(VALUE_TYPE),
-    }.get(m.kind, F.lit(None).cast(VALUE_TYPE))
-    key = F.expr(m.key).cast("string") if m.key else F.lit(None).cast("string")
+    if m.kind == "sum":
+        value = F.expr(m.value).cast(VALUE_TYPE)
+    elif m.kind == "rows":
+        value = F.lit(1).cast(VALUE_TYPE)
+    else:
+        value = F.lit(None).cast(VALUE_TYPE)
+    key = F.expr(m.key).cast(TEXT) if m.key else F.lit(None).cast(TEXT)
     return F.when(
         F.expr(m.where),
         F.struct(
