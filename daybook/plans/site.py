@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from daybook.plans.defaults import RESTATED_DAYS
 from daybook.sources.tables import Sources
 
-TOP_BUCKETS = 64
+# Visitors of a site are ranked first within this many hash buckets, so one
+# task sorts about 1/1024 of a site's visitors; the final ranking then sees at
+# most 1024 x k candidates per site.
+TOP_BUCKETS = 1024
 
 
 def _site(spark, source_dir) -> DataFrame:
