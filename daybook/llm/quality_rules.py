@@ -64,7 +64,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     rejected on thin evidence.
     """
     marked = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    both = F.concat(*(F.transform("hashes", lambda h, i, n=n: grams(h, i)[n]) for n in (0, 1)))
+    both = F.concat(F.transform("hashes", lambda h, i: grams(h, i)[0]), F.transform("hashes", lambda h, i: grams(h, i)[1]))
     found = with_words(marked.select("text", "trusted")).select("doc.trusted", F.explode(both).alias("bucket"))
     counts = found.groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("good")).collect()
     n, good = sum(r.n for r in counts), sum(r.good for r in counts)
