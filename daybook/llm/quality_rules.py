@@ -138,7 +138,8 @@ def quality_rules(docs: DataFrame, labels: DataFrame, least_score: float = LEAST
 def passing(docs: DataFrame, labels: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, unchanged."""
     weights = bucket_weights(docs.select("doc_id", "text"), trusted_ids(labels))
-    return judged(docs, weights, least_score).where("kept").select("doc.*")
+    # not a filter: the optimizer would copy all measures into it, once for each use
+    return judged(docs, weights, least_score).select(F.inline(F.when(F.col("kept"), F.array("doc"))))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
