@@ -112,23 +112,22 @@ def rolling_active(
     window: Window,
     days: int = 30,
     name: str = "monthly_active_users",
-    method: str = "auto",
+    method: str = "delta",
 ) -> DataFrame:
     """Exact distinct users per app over ``[x - days + 1, x]`` for each day x of ``window``.
 
     One row per (app, x) with at least one user in its trailing window.
-    ``method`` is ``explode``, ``delta`` or ``auto`` (explode for short ranges);
+    ``delta`` sends two rows per user-day whatever the range and the window. The other
+    methods cross-check it: ``explode`` copies each user-day to the days it counts for, and
     ``range_join`` joins the user-days to a broadcast spine of the range's days
     with a between condition, the plain statement of the metric, kept to
-    cross-check the other two.
+    compare both with.
     """
     if days < 1:
         raise ValueError("a trailing window has at least one day")
     rows = activity_set.where(
         F.col("user_id").isNotNull() & window.lookback(days).contains(F.col("event_day"))
     ).select("app", "event_day", "user_id")
-    if method == "auto":
-        method = "explode" if min(window.days, days) <= 7 else "delta"
     if method == "explode":
         return _rolling_by_explode(rows, window, days, name)
     if method == "delta":

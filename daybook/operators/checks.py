@@ -20,12 +20,23 @@ from daybook.functions.calendar import Window, labelled_spine
 
 
 class KpiCheckFailed(RuntimeError):
-    """The fresh KPI rows failed a data check, so nothing was published."""
+    """The fresh KPI rows failed a data check, so nothing was published.
 
-    def __init__(self, violations: list):
-        self.violations = violations
-        shown = ", ".join(f"{v['check_name']} {v['event_day']} {v['app_name']}" for v in violations[:10])
-        super().__init__(f"{len(violations)} KPI check violation(s): {shown}")
+    ``total`` counts every violation; ``examples`` holds the first ten by day and product.
+    """
+
+    def __init__(self, examples: list[dict], total: int):
+        self.examples, self.total = examples, total
+        shown = ", ".join(f"{v['check_name']} {v['event_day']} {v['app_name']}" for v in examples)
+        super().__init__(f"{total} KPI check violation(s), among them: {shown}")
+
+
+def raise_violations(found: DataFrame) -> None:
+    """Raise :class:`KpiCheckFailed` if ``found`` has any row."""
+    total = found.count()
+    if total:
+        examples = found.orderBy("event_day", "app_name", "check_name").limit(10).collect()
+        raise KpiCheckFailed([r.asDict() for r in examples], total)
 
 
 def check_kpis(
@@ -50,9 +61,7 @@ def check_kpis(
 
 def assert_kpis(spark: SparkSession, rows: DataFrame, calendar_products: Sequence[str], window: Window) -> None:
     """Raise :class:`KpiCheckFailed` when any check finds a violation."""
-    found = check_kpis(spark, rows, calendar_products, window).limit(100).collect()
-    if found:
-        raise KpiCheckFailed([r.asDict() for r in found])
+    raise_violations(check_kpis(spark, rows, calendar_products, window))
 
 
 def check_runs(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import Window, as_date, day_range, report_window
-from daybook.operators.checks import KpiCheckFailed, assert_kpis, check_kpis, check_runs
+from daybook.operators.checks import assert_kpis, check_kpis, check_runs, raise_violations
 from daybook.operators.table import VersionedTable, committed, list_children, replace_product, replace_window
 from daybook.functions.columns import user_key
 from daybook.plans import catalogue as cat
@@ -369,9 +369,7 @@ def daily_run_replay(
     activity.unpersist()
     calendar = [p.name for p in CATALOGUE if p.calendar]
     # Every run's rows are checked before the first run publishes anything.
-    found = check_runs(spark, fresh_all, calendar, first, last, REPORT_DAYS).limit(100).collect()
-    if found:
-        raise KpiCheckFailed([r.asDict() for r in found])
+    raise_violations(check_runs(spark, fresh_all, calendar, first, last, REPORT_DAYS))
     day = first
     while day <= last:
         fresh = fresh_all.where(F.col("run") == F.lit(day)).drop("run")

@@ -75,15 +75,23 @@ def kpi_anomalies(
     baseline_days: int = 14,
     threshold: float = 3.0,
 ) -> DataFrame:
-    """Product-days whose KPI departs from its recent pattern.
+    """Product-days of ``lo..hi`` whose KPI departs from its recent pattern, see :func:`flag_anomalies`.
 
-    For every KPI row of ``lo..hi`` and every non-null metric, the baseline is
-    the same product's values on the previous ``baseline_days`` rows; a value is
-    flagged when it lies ``threshold`` or more standard deviations from the
-    baseline mean (at least 7 baseline rows, a non-zero spread), or when a
-    metric with a constant non-zero baseline changes.
+    The report also covers the ``baseline_days`` before ``lo``, so the first days have a baseline.
+    """
+    window = day_range(lo, hi)
+    rows = build_report(spark, Sources(spark, source_dir), window.lookback(baseline_days + 1))
+    return flag_anomalies(rows, baseline_days, threshold).where(window.contains(F.col("event_day")))
+
+
+def flag_anomalies(rows: DataFrame, baseline_days: int = 14, threshold: float = 3.0) -> DataFrame:
+    """KPI values of report rows that lie far from the same product's previous ones.
+
+    The baseline of a non-null value is the metric on the previous
+    ``baseline_days`` rows, 7 at least. A value is flagged when it lies ``threshold`` or
+    more standard deviations from the baseline's mean, or when it differs from a
+    baseline that was constant.
     """
-    rows = build_report(spark, Sources(spark, source_dir), day_range(lo, hi))
     long = rows.select(
         "event_day", "app_name",
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in METRICS])).alias("m"),
@@ -100,7 +108,7 @@ def kpi_anomalies(
         "z_score", F.when(F.col("baseline_stddev") > 0, z)
     ).where(
         (F.abs(F.col("z_score")) >= threshold)
-        | ((F.col("baseline_stddev") == 0) & (F.col("baseline_mean") != 0) & (F.col("value") != F.col("baseline_mean")))
+        | ((F.col("baseline_stddev") == 0) & (F.col("value") != F.col("baseline_mean")))
     )
     return flagged.withColumn(
         "direction", F.when(F.col("value") > F.col("baseline_mean"), F.lit("up")).otherwise(F.lit("down"))

@@ -80,7 +80,7 @@ def build_report(
     products: Sequence[ProductSpec] = CATALOGUE,
     feeds: Sequence[ActivityFeed] = ACTIVITY_FEEDS,
     activity_set: DataFrame | None = None,
-    rolling_method: str = "auto",
+    rolling_method: str = "delta",
 ) -> DataFrame:
     """KPI rows (the stored table's columns) of ``products`` for each day of ``window``."""
     parts: list[DataFrame] = []

@@ -24,6 +24,16 @@ def test_sample_is_a_repeatable_subset_of_about_one_percent(spark, sf_dir):
     assert a.join(rows.distinct(), rows.columns, "left_anti").count() == 0
 
 
+def test_sample_does_not_depend_on_file_splits(spark, sf_dir):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = sorted(map(str, revenue.sample_payments(spark, sf_dir, seed=7).collect()))
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+        assert sorted(map(str, revenue.sample_payments(spark, sf_dir, seed=7).collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_approx_visitors_within_two_percent(spark, sf_dir):
     exact = dict(
         duck(sf_dir).sql("SELECT attr1, count(DISTINCT attr4) FROM site_events GROUP BY attr1").fetchall()
@@ -67,6 +77,17 @@ def test_anomalies_are_far_from_their_baseline(spark, sf_dir):
             assert r.baseline_stddev == 0 and r.value != r.baseline_mean
 
 
+def test_planted_anomalies_are_found(spark):
+    """Made-up report rows: a spike, a jump from constant zero, and steady values."""
+    days = [dt.date(2026, 11, 1) + dt.timedelta(days=i) for i in range(20)]
+    value = {"spike": lambda i: 900 if i == 9 else 100 + i % 3, "zero": lambda i: 5 if i == 8 else 0, "steady": lambda i: 50 + i % 4}
+    rows = [(d, app, f(i)) for app, f in value.items() for i, d in enumerate(days)]
+    report = spark.createDataFrame(rows, "event_day date, app_name string, installs long")
+    metrics = [F.lit(None).cast("long").alias(m) for m in quality.METRICS if m != "installs"]
+    found = quality.flag_anomalies(report.select("*", *metrics)).collect()
+    assert {(r.app_name, r.event_day) for r in found} == {("spike", days[9]), ("zero", days[8])}
+
+
 def test_digest_matches_the_report_rows(spark, sf_dir):
     from daybook.functions.calendar import day_range
     from daybook.plans import digest
