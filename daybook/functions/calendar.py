@@ -43,11 +43,6 @@ class Window:
     def contains(self, day: Column) -> Column:
         return day.between(F.lit(self.lo), F.lit(self.hi))
 
-    def each_day(self):
-        day = self.lo
-        while day <= self.hi:
-            yield day
-            day += dt.timedelta(days=1)
 
 
 def report_window(as_of: str | dt.date, days: int = 3) -> Window:

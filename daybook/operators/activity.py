@@ -22,7 +22,8 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -74,6 +75,15 @@ def feed_rows(frame: DataFrame, feed: ActivityFeed, window: Window | None) -> Da
     )
 
 
+def activity_rows(
+    tables: Mapping[str, DataFrame],
+    feeds: Iterable[ActivityFeed],
+    window: Window | None = None,
+) -> DataFrame:
+    """(app, event_day, user_id) of every feed row that counts, repeats included."""
+    return reduce(DataFrame.unionByName, [feed_rows(tables[f.table], f, window) for f in feeds])
+
+
 def unify_activity(
     tables: Mapping[str, DataFrame],
     feeds: Iterable[ActivityFeed],
@@ -84,19 +94,21 @@ def unify_activity(
     A NULL user id is kept as one value of the set, as a set would; the counts
     below ignore it. ``window`` bounds every feed to its days (``None`` = all).
     """
-    branches = [feed_rows(tables[f.table], f, window) for f in feeds]
-    return reduce(DataFrame.unionByName, branches).distinct()
+    return activity_rows(tables, feeds, window).distinct()
 
 
-def persist_set(activity: DataFrame, view: str | None = None) -> DataFrame:
-    """Keep the set for its many readers; lost blocks are rebuilt from lineage.
+@contextmanager
+def kept_set(activity: DataFrame) -> Iterator[DataFrame]:
+    """The set, kept in memory and on disk for the readers within the block only.
 
-    ``view`` also registers it as a temporary view for SQL readers.
+    Spark serves a kept set to any later query with the same plan, also after new
+    files have arrived, so a job must let go of it when its rows are written.
     """
-    kept = activity.persist(StorageLevel.MEMORY_AND_DISK)
-    if view is not None:
-        kept.createOrReplaceTempView(view)
-    return kept
+    activity.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield activity
+    finally:
+        activity.unpersist()
 
 
 def daily_active(activity_set: DataFrame, window: Window | None = None, name: str = "daily_active_users") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import Window, as_date, day_range, labelled_spine, report_window
-from daybook.operators.activity import daily_active, persist_set, rolling_active, unify_activity
+from daybook.operators.activity import daily_active, rolling_active, unify_activity
 from daybook.operators.assemble import assemble, grid_rows
 from daybook.operators.classify import classify
 from daybook.operators.exclusion import exclude_ids, list_facts
@@ -40,8 +40,8 @@ def activity_window_for(as_of: dt.date) -> Window:
 
 
 def activity_set_for(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
-    """The persisted activity set of a daily run: every feed over as_of-34 .. as_of-1."""
-    return persist_set(unify_activity(_sources(spark, source_dir), cat.ACTIVITY_FEEDS, activity_window_for(as_of)))
+    """The activity set of a daily run: every feed over as_of-34 .. as_of-1."""
+    return unify_activity(_sources(spark, source_dir), cat.ACTIVITY_FEEDS, activity_window_for(as_of))
 
 
 def activity_union(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:

@@ -1,7 +1,7 @@
 """Engagement history over the full activity set: rolling actives, cohorts, returns.
 
-The full set is the daily report's activity set without a day window: every
-feed's rows over all days, deduplicated once and persisted. All per-user work
+The set is that of the daily report: every feed's rows, deduplicated once, over
+the days that the result depends on. All per-user work
 (first days, previous active day, retention matches) is partitioned by
 (app, user), which bounds each group by the number of days in the span, so a
 single heavy id cannot overload one task; all per-day results are aggregated
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from daybook.functions.calendar import day_range
+from daybook.functions.calendar import Window, day_range
 from daybook.functions.columns import safe_ratio, user_key
-from daybook.operators.activity import daily_active, persist_set, rolling_active, unify_activity
+from daybook.operators.activity import activity_rows, daily_active, rolling_active, unify_activity
 from daybook.plans import catalogue as cat
 from daybook.plans.daily import ACTIVITY_SET_SQL_TEMPLATE
 from daybook.plans.defaults import SPAN_HI, SPAN_LO
@@ -30,10 +30,14 @@ RETENTION_DAYS = (1, 7, 14, 28)
 SKETCH_LG_K = 16
 
 
-def full_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The persisted activity set over all days, NULL ids left out."""
-    rows = unify_activity(Sources(spark, source_dir), cat.ACTIVITY_FEEDS, None)
-    return persist_set(rows.where(F.col("user_id").isNotNull()))
+def full_activity(spark: SparkSession, source_dir: str, window: Window | None = None) -> DataFrame:
+    """The activity set over the days of ``window`` (None: all days), NULL ids left out."""
+    return unify_activity(Sources(spark, source_dir), cat.ACTIVITY_FEEDS, window).where(F.col("user_id").isNotNull())
+
+
+def trailing_actives(spark: SparkSession, source_dir: str, window: Window, days: int, **kwargs) -> DataFrame:
+    """Exact distinct users over the trailing ``days``, reading only the days that count."""
+    return rolling_active(full_activity(spark, source_dir, window.lookback(days)), window, days, **kwargs)
 
 
 def rolling_active_window(
@@ -42,26 +46,25 @@ def rolling_active_window(
     """Exact distinct users per app over the trailing ``n`` days, every day of lo..hi."""
     if not 1 <= n <= 90:
         raise ValueError("the window length is 1 to 90 days")
-    counts = rolling_active(full_activity(spark, source_dir), day_range(lo, hi), n, name="active_users")
+    counts = trailing_actives(spark, source_dir, day_range(lo, hi), n, name="active_users")
     return counts.select("app", "event_day", F.lit(n).cast("int").alias("window_days"), "active_users")
 
 
 def wau(spark: SparkSession, source_dir: str, lo=dt.date(2026, 10, 7), hi=SPAN_HI) -> DataFrame:
     """Weekly active users: distinct users over the trailing seven days."""
-    return rolling_active(full_activity(spark, source_dir), day_range(lo, hi), 7, name="weekly_active_users")
+    return trailing_actives(spark, source_dir, day_range(lo, hi), 7, name="weekly_active_users")
 
 
 def mau_history(spark: SparkSession, source_dir: str, lo=dt.date(2026, 10, 30), hi=SPAN_HI) -> DataFrame:
     """Thirty-day active users for every day of the span, exact."""
-    return rolling_active(full_activity(spark, source_dir), day_range(lo, hi), 30)
+    return trailing_actives(spark, source_dir, day_range(lo, hi), 30)
 
 
 def dau_mau_ratio(spark: SparkSession, source_dir: str, lo=dt.date(2026, 10, 30), hi=SPAN_HI) -> DataFrame:
     """Stickiness: daily actives over thirty-day actives per app and day."""
-    activity = full_activity(spark, source_dir)
     window = day_range(lo, hi)
-    mau = rolling_active(activity, window, 30)
-    daily = daily_active(activity, window)
+    mau = trailing_actives(spark, source_dir, window, 30)
+    daily = daily_active(full_activity(spark, source_dir, window))
     rows = mau.join(daily, ["app", "event_day"], "left")
     return rows.select(
         "app",
@@ -84,26 +87,14 @@ def first_seen_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def retention_cohorts(spark: SparkSession, source_dir: str, last_day=SPAN_HI, days=RETENTION_DAYS) -> DataFrame:
     """Day-N retention of each (app, first day) cohort, for N in 1, 7, 14 and 28."""
-    activity = full_activity(spark, source_dir)
-    first = _first_days(activity)
-    later = activity.select("app", "user_id", F.col("event_day").alias("active_day"))
-    returns = (
-        first.join(later, ["app", "user_id"])
-        .select("app", "first_day", F.datediff("active_day", "first_day").alias("day_n"))
-        .where(F.col("day_n").isin(list(days)))
-        .groupBy("app", "first_day", "day_n")
-        .agg(F.count(F.lit(1)).alias("retained"))
-    )
-    sizes = first.groupBy("app", "first_day").agg(F.count(F.lit(1)).alias("cohort_size"))
-    cells = sizes.select(
-        "app", "first_day", "cohort_size", F.explode(F.array(*[F.lit(d) for d in days])).alias("day_n")
-    ).where(F.date_add(F.col("first_day"), F.col("day_n")) <= F.lit(last_day))
-    return cells.join(returns, ["app", "first_day", "day_n"], "left").select(
-        "app",
-        F.col("first_day").alias("cohort_day"),
-        F.col("day_n").cast("int").alias("day_n"),
-        "cohort_size",
-        F.coalesce(F.col("retained"), F.lit(0)).cast("bigint").alias("retained"),
+    first_day = F.min("event_day").over(W.partitionBy("app", "user_id"))
+    ages = full_activity(spark, source_dir).select("app", "event_day", first_day.alias("cohort_day"))
+    active_on = lambda n: F.count_if(F.datediff("event_day", "cohort_day") == n)
+    cells = [F.struct(F.lit(n).cast("int").alias("day_n"), active_on(n).alias("retained")) for n in days]
+    cohorts = ages.groupBy("app", "cohort_day").agg(active_on(0).alias("cohort_size"), F.array(*cells).alias("cells"))
+    rows = cohorts.select("app", "cohort_day", "cohort_size", F.explode("cells").alias("cell"))
+    return rows.select("app", "cohort_day", "cell.day_n", "cohort_size", "cell.retained").where(
+        F.date_add("cohort_day", F.col("day_n")) <= F.lit(last_day)
     )
 
 
@@ -124,8 +115,11 @@ def reactivated_users(
 
 
 def approx_dau(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate daily active users per app and day (HyperLogLog sketches)."""
-    activity = full_activity(spark, source_dir)
+    """Approximate daily active users per app and day (HyperLogLog sketches).
+
+    Repeated rows don't change a sketch, so the feeds are sketched as they are.
+    """
+    activity = activity_rows(Sources(spark, source_dir), cat.ACTIVITY_FEEDS).where("user_id IS NOT NULL")
     return activity.groupBy("app", "event_day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).cast("double").alias("approx_daily_active_users")
     )
@@ -136,7 +130,8 @@ def approx_mau(spark: SparkSession, source_dir: str, lo=dt.date(2026, 10, 30), h
     30-day frame. The work per day is one sketch merge per window day, whatever the
     number of users, which makes long backfills cheap."""
     window = day_range(lo, hi)
-    activity = full_activity(spark, source_dir).where(window.lookback(30).contains(F.col("event_day")))
+    tables = Sources(spark, source_dir)
+    activity = activity_rows(tables, cat.ACTIVITY_FEEDS, window.lookback(30)).where("user_id IS NOT NULL")
     daily = activity.groupBy("app", "event_day").agg(F.hll_sketch_agg("user_id", SKETCH_LG_K).alias("sketch"))
     trailing = W.partitionBy("app").orderBy(F.unix_date("event_day")).rangeBetween(-29, 0)
     # Days without activity have no sketch; a window ending on such a day

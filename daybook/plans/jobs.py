@@ -12,8 +12,10 @@ idempotent.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ from daybook.plans.daily import report_sql
 from daybook.plans.defaults import AS_OF, BACKFILL_HI, BACKFILL_LO, REPLAY_FIRST, REPLAY_LAST
 from daybook.plans.report import MAU_DAYS, build_activity_set, build_report
 from daybook.plans.specs import ProductSpec
-from daybook.session import work_dir
-from daybook.operators.activity import unify_activity
+from daybook.session import lasting_dir, work_dir
+from daybook.operators.activity import kept_set, unify_activity
 from daybook.sources.schemas import ACTIVITY_SCHEMA, KPI_SCHEMA
 from daybook.sources.tables import Sources
 
@@ -51,11 +53,8 @@ def fresh_rows(
     the checkpoint folder, so a long session does not keep one per run.
     """
     owned = activity_set is None and any(p.uses_activity for p in products)
-    if owned:
-        activity_set = build_activity_set(tables, window)
-    rows = build_report(spark, tables, window, products, activity_set=activity_set).checkpoint(eager=True)
-    if owned:
-        activity_set.unpersist()
+    with kept_set(build_activity_set(tables, window)) if owned else nullcontext(activity_set) as activity:
+        rows = build_report(spark, tables, window, products, activity_set=activity).checkpoint(eager=True)
     if check:
         assert_kpis(spark, rows, [p.name for p in products if p.calendar], window)
     return rows
@@ -145,8 +144,7 @@ def kpi_backfill(
 
     A row of day x depends only on the tables and x (the trailing 30-day
     window reaches back before ``lo`` as needed), so one plan covers the whole
-    range; the rolling distinct count switches to its interval form for long
-    ranges.
+    range.
     """
     window = day_range(lo, hi)
     table = kpi_table(spark, table_root, "kpi_backfill")
@@ -174,9 +172,9 @@ class ChunkedBackfill:
     every chunk is finished.
 
     The activity set of the whole range (and the 29 days before it) is
-    written once to ``<work>/activity`` and every chunk reads its days from
-    there, so overlapping 30-day windows do not re-read the activity feeds;
-    after a restart the committed set is reused.
+    written once to ``<work>/activity=<lo>_<hi>`` and every chunk reads its days
+    from there, so overlapping 30-day windows do not re-read the activity feeds;
+    after a restart with the same range the committed set is reused.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], window: Window, work: str, chunk_days: int = 10):
@@ -198,7 +196,7 @@ class ChunkedBackfill:
 
     def activity(self) -> DataFrame:
         """The range's activity set, written to the work folder once."""
-        base = f"{self.work}/activity"
+        base = f"{self.work}/activity={self.window.lo.isoformat()}_{self.window.hi.isoformat()}"
         done = [n for n in sorted(list_children(self.spark, base)) if committed(self.spark, f"{base}/{n}")]
         if not done:
             unify_activity(self.tables, cat.ACTIVITY_FEEDS, self.window.lookback(MAU_DAYS)).write.parquet(
@@ -242,9 +240,16 @@ def backfill_resume(
     table_root: str | None = None,
     chunk_days: int = 15,
 ) -> DataFrame:
-    """The long backfill in restartable chunks; returns the published rows of ``lo..hi``."""
-    work = work or work_dir(spark, "backfill_resume")
-    job = ChunkedBackfill(spark, Sources(spark, source_dir), day_range(lo, hi), work, chunk_days)
+    """The long backfill in restartable chunks; returns the published rows of ``lo..hi``.
+
+    Without ``work``, the folder follows from the source files and the range: the same
+    call continues after a stop, and begins anew once a source has changed.
+    """
+    tables, window = Sources(spark, source_dir), day_range(lo, hi)
+    if work is None:
+        run = f"{tables.version()} {window.lo} {window.hi} {chunk_days}"
+        work = f"{lasting_dir(spark)}/daybook/backfill_resume/{hashlib.sha256(run.encode()).hexdigest()[:32]}"
+    job = ChunkedBackfill(spark, tables, window, work, chunk_days)
     job.run()
     table = VersionedTable(spark, table_root or f"{work}/kpi_table")
     job.publish(table)
@@ -341,8 +346,7 @@ def daily_run_replay(
     tables = Sources(spark, source_dir)
     table = kpi_table(spark, table_root, "daily_run_replay")
     span = Window(first - dt.timedelta(days=REPORT_DAYS), last - dt.timedelta(days=1))
-    activity = build_activity_set(tables, span)
-    base = build_report(spark, tables, span, activity_set=activity)
+    base = fresh_rows(spark, tables, span, check=False)
     run = F.explode(
         F.sequence(
             F.greatest(F.date_add("event_day", 1), F.lit(first)),
@@ -366,7 +370,6 @@ def daily_run_replay(
         for c in KPI_SCHEMA.fieldNames()
     ]
     fresh_all = joined.select("run", *columns).checkpoint(eager=True)
-    activity.unpersist()
     calendar = [p.name for p in CATALOGUE if p.calendar]
     # Every run's rows are checked before the first run publishes anything.
     raise_violations(check_runs(spark, fresh_all, calendar, first, last, REPORT_DAYS))

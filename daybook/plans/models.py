@@ -44,7 +44,8 @@ def dau_forecast(
     of weekly means. Only apps with users on each of the 30 days up to
     ``train_end`` are forecast.
     """
-    history = daily_active(full_activity(spark, source_dir)).where(F.col("event_day") <= F.lit(train_end))
+    span = day_range(train_end - dt.timedelta(days=max(history_days, 30) - 1), train_end)
+    history = daily_active(full_activity(spark, source_dir, span))
     recent = history.where(F.col("event_day") > F.lit(train_end - dt.timedelta(days=30)))
     eligible = recent.groupBy("app").agg(F.count(F.lit(1)).alias("days")).where(F.col("days") == 30).select("app")
     span = history.where(F.col("event_day") > F.lit(train_end - dt.timedelta(days=history_days))).join(eligible, "app")
@@ -112,7 +113,7 @@ def _classifier(features: list[str]) -> Pipeline:
 
 def churn_model(spark: SparkSession, source_dir: str, last_day=SPAN_HI, horizon: int = 14):
     """(fitted model, held-out AUC, activity) for two-week churn."""
-    activity = full_activity(spark, source_dir)
+    activity = full_activity(spark, source_dir).checkpoint()  # read by three frames
     eval_cut = last_day - dt.timedelta(days=horizon)
     train_cut = eval_cut - dt.timedelta(days=horizon)
     model = _classifier(CHURN_FEATURES).fit(_churn_frame(activity, train_cut, horizon))

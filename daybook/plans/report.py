@@ -2,8 +2,9 @@
 
 ``build_report`` turns product specs into one Spark plan:
 
-1. the activity set over the days the range's 30-day windows need, built once
-   and persisted for its two readers (daily and trailing-window actives);
+1. the activity set over the days the range's 30-day windows need, for its two
+   readers (daily and trailing-window actives). A job that writes the report can
+   keep the set between them and pass it in;
 2. every measure of every product, with one scan per source table and kind;
 3. the row grid: calendar products on every day, feed-driven products on the
    days their feed reports;
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import Window, labelled_spine, report_window
-from daybook.operators.activity import ActivityFeed, daily_active, persist_set, rolling_active, unify_activity
+from daybook.operators.activity import ActivityFeed, daily_active, rolling_active, unify_activity
 from daybook.operators.assemble import GRID, assemble, grid_rows, metric_rows
 from daybook.operators.exclusion import list_facts
 from daybook.operators.metrics import Blocklist, evaluate_measures
@@ -57,8 +58,8 @@ def _relabel(frame: DataFrame, products: Sequence[ProductSpec], metric: str) ->
 
 
 def build_activity_set(tables: Mapping[str, DataFrame], window: Window, feeds=ACTIVITY_FEEDS) -> DataFrame:
-    """The persisted activity set over the days ``window``'s 30-day counts need."""
-    return persist_set(unify_activity(tables, feeds, activity_window(window)))
+    """The activity set over the days ``window``'s 30-day counts need."""
+    return unify_activity(tables, feeds, activity_window(window))
 
 
 def _fill(products: Sequence[ProductSpec]) -> dict[str, Column]:

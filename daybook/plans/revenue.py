@@ -259,12 +259,18 @@ def _cohorts(tables, lo, hi) -> DataFrame:
     )
 
 
+def _cohort_payments(tables, lo, hi, days: int) -> DataFrame:
+    """In-app payments that can fall within ``days`` of an install on ``lo..hi``."""
+    span = day_range(lo, hi + dt.timedelta(days=days))
+    return tables["mobile_payments"].where(F.col("app").isin(list(cat.MOBILE_APPS)) & span.contains(F.col("event_day")))
+
+
 def payer_conversion(spark: SparkSession, source_dir: str, lo=SPAN_LO, hi=dt.date(2026, 12, 24), days: int = 7) -> DataFrame:
     """Share of each day's installs that make a positive payment within seven days."""
     tables = Sources(spark, source_dir)
     cohorts = _cohorts(tables, lo, hi)
     paid_days = (
-        tables["mobile_payments"].where(F.col("amount_paid_usd") > 0)
+        _cohort_payments(tables, lo, hi, days).where(F.col("amount_paid_usd") > 0)
         .select("app", "synthetic_id", F.col("event_day").alias("paid_day"))
         .distinct()
     )
@@ -285,7 +291,7 @@ def cohort_bookings(spark: SparkSession, source_dir: str, lo=SPAN_LO, hi=dt.date
     """Cumulative in-app bookings of each install cohort after 7 and 30 days."""
     tables = Sources(spark, source_dir)
     cohorts = _cohorts(tables, lo, hi)
-    daily = tables["mobile_payments"].where(F.col("amount_paid_usd").isNotNull()).groupBy(
+    daily = _cohort_payments(tables, lo, hi, 30).where(F.col("amount_paid_usd").isNotNull()).groupBy(
         "app", "synthetic_id", F.col("event_day").alias("paid_day")
     ).agg(F.sum("amount_paid_usd").alias("amount"))
     age = F.datediff("paid_day", "first_seen")

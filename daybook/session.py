@@ -58,6 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return checkpoint_dir(spark)
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder as the cluster names it, where a later session finds it again.
+
+    Spark's own checkpoint folder lies below it and is another one in each session.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/daybook/{purpose}/{uuid.uuid4().hex}"

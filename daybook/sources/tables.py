@@ -10,9 +10,16 @@ that had arrived, and how tests feed hand-built rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
+import hashlib
+from collections.abc import Iterator, Mapping
+
+import pandas as pd
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
@@ -42,25 +49,58 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# Schemas already checked in this process, by path and the path's last change.
-_CHECKED: dict[tuple[str, int, int], T.StructType] = {}
+# Schemas already read in this process, by path and the version of its files.
+_CHECKED: dict[tuple[str, str], T.StructType] = {}
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+def files_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file of ``path`` is added, removed or replaced."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    key = (path, int(status.getModificationTime()), int(status.getLen()))
+    files = sorted(spark.read.schema("_ int").parquet(path).inputFiles())
+    listed = hashlib.sha256("\n".join(files).encode()).hexdigest()
+    return f"{status.getModificationTime()} {status.getLen()} {listed}"
+
+
+def columns_of_all(spark: SparkSession, files: list[str]) -> set[str]:
+    """The columns that every one of the Parquet files has; tasks read the footers."""
+
+    def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            names = []
+            for file in batch["file"]:
+                store, inner = fs.FileSystem.from_uri(file)
+                with store.open_input_file(inner) as source:
+                    names += pq.read_schema(source).names
+            yield pd.DataFrame({"name": names})
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+    found = listed.mapInPandas(footers, "name string").groupBy("name").count().where(F.col("count") == len(files))
+    return {r["name"] for r in found.collect()}
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns that all files of ``path`` share; files that differ in a type are an error."""
+    key = (path, files_version(spark, path))
     if key not in _CHECKED:
-        _CHECKED[key] = spark.read.parquet(path).schema
+        try:
+            frame = spark.read.option("mergeSchema", "true").parquet(path)
+            schema, files = frame.schema, frame.inputFiles()
+        except (PySparkException, Py4JJavaError) as error:
+            raise SchemaMismatch(f"{path}: the files' columns don't fit together") from error
+        if len(files) > 1:
+            shared = columns_of_all(spark, files)
+            schema = T.StructType([f for f in schema.fields if f.name in shared])
+        _CHECKED[key] = schema
     return _CHECKED[key]
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read one source with its declared schema.
 
-    The check reads only the Parquet footers (once per version of the path in
-    a process); the scan itself uses the declared schema, so Catalyst prunes
+    The check reads only the Parquet footers, of every file (once per version of
+    the files in a process); the scan itself uses the declared schema, so Catalyst prunes
     columns and pushes filters as usual.
     """
     declared = SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
@@ -106,11 +146,7 @@ class Sources(Mapping[str, DataFrame]):
         merged.update(frames)
         return Sources(self.spark, self.root, merged, self.validate)
 
-    def preload(self, names: Iterable[str]) -> Sources:
-        for name in names:
-            self[name]
-        return self
-
-
-def sources_at(spark: SparkSession, root: str) -> Sources:
-    return Sources(spark, root)
+    def version(self) -> str:
+        """A text that changes when a file of any source under the root changes."""
+        paths = [table_path(self.root, name) for name in SCHEMAS]
+        return "\n".join(f"{path} {files_version(self.spark, path)}" for path in paths)

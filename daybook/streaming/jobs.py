@@ -29,7 +29,7 @@ from daybook.plans import catalogue as cat
 from daybook.plans.daily import ACTIVITY_SET_SQL_TEMPLATE, INSTALLS_FIRST_SEEN_SQL
 from daybook.functions.calendar import day_range
 from daybook.plans.defaults import BACKFILL_HI, BACKFILL_LO, RESTATED_DAYS
-from daybook.plans.report import build_report
+from daybook.plans.jobs import fresh_rows
 from daybook.session import work_dir
 from daybook.sources.schemas import ACTIVITY_SCHEMA
 from daybook.sources.schemas import SCHEMAS as SCHEMAS_BY_NAME
@@ -161,7 +161,7 @@ def stream_late_audit(spark: SparkSession, source_dir: str, work: str | None = N
     """Site events that arrive after their day's last restatement, counted as they stream in."""
     work = _work(spark, work, "stream_late_audit")
     site = stream_table(spark, source_dir, "site_events")
-    deadline = F.to_timestamp_ntz(F.date_add("event_day", restated_days).cast("string"))
+    deadline = F.date_add("event_day", restated_days).cast("timestamp_ntz")
     late = site.where(F.col("loaded_at") >= deadline)
     counts = late.groupBy("attr1", "event_day").agg(
         F.count(F.lit(1)).alias("late_events"),
@@ -356,7 +356,7 @@ class KpiStreamSink:
             return
         tables = {name: self._arrived(name, *span) for name in self.arrived}
         tables.update(self.static)
-        fresh = build_report(self.spark, Sources(self.spark, None, tables), day_range(*span))
+        fresh = fresh_rows(self.spark, Sources(self.spark, None, tables), day_range(*span), check=False)
         stored = self.result.read()
         keys = ["event_day", "app_name"]
         kept = stored.join(fresh.select(*keys), keys, "left_anti")

@@ -1,8 +1,8 @@
 """Streaming inputs and an exactly-once upsert sink.
 
 Sources are read with their declared schemas by Spark's file stream source,
-one file per micro-batch in arrival order, so new files dropped into a table
-folder flow through the same jobs.
+in arrival order and at most ``FILES_PER_BATCH`` in a micro-batch, so new files
+dropped into a table folder flow through the same jobs.
 
 ``UpsertSink`` is used from ``foreachBatch``: every micro-batch's rows
 replace the stored rows with the same key (NULL keys match NULL keys) and the
@@ -25,6 +25,11 @@ from daybook.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 from daybook.sources.tables import check_schema, stored_schema, table_path
 
 
+#: Waiting files that one micro-batch takes. Each batch restates its result table once,
+#: so a long backlog is worked off in few, large batches.
+FILES_PER_BATCH = 1000
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -32,7 +37,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A source table as a stream of its files, oldest first."""
     path = table_path(root, name)
     declared = SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
