@@ -192,6 +192,12 @@ def kpi_holdback(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame
     return kpi_rows(spark, source_dir, (cat.HOLDBACK,), as_of)
 
 
+def kpi_tournament(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """KPI rows of the tournament arcade on the report days with closed tournaments."""
+    tables = _sources(spark, source_dir)
+    return build_report(spark, tables, report_window(as_of), (cat.TOURNAMENT,), feeds=(cat.TOURNAMENT_FEED,))
+
+
 def spine_zero_fill(spark: SparkSession, source_dir: str, lo=SPAN_LO, hi=SPAN_HI) -> DataFrame:
     """Daily web bookings on a full calendar, 0 on days without payments."""
     window = day_range(lo, hi)
@@ -545,6 +551,20 @@ DAILY_KPIS_SQL = report_sql(REPORT_LO, REPORT_HI)
 # resumable backfill and of the streamed KPI table).
 KPI_BACKFILL_SQL = report_sql("2026-11-01", "2026-12-31")
 
+KPI_TOURNAMENT_SQL = """
+WITH closed AS (
+  SELECT CAST(tourn_close_time AS DATE) AS event_day, coalesce(sum(user_revenue), 0) AS revenue
+  FROM tournament_results WHERE tourn_close_time IS NOT NULL AND game_name IS NOT NULL GROUP BY 1),
+players AS (SELECT DISTINCT event_day, substr(device_id, 1, 80) AS id FROM tournament_activity WHERE device_id IS NOT NULL)
+SELECT event_day, 'Tournament Arcade' AS app_name, CAST(revenue AS DECIMAL(18,2)) AS transactional_bookings,
+  (SELECT count(DISTINCT id) FROM players p WHERE p.event_day = c.event_day) AS daily_active_users,
+  (SELECT count(DISTINCT id) FROM players p WHERE p.event_day BETWEEN c.event_day - 29 AND c.event_day)
+    AS monthly_active_users,
+  (SELECT count(DISTINCT device_id) FROM tournament_devices d WHERE d.first_seen = c.event_day) AS installs,
+  CAST(NULL AS DECIMAL(18,2)) AS user_acquisition_spend, CAST(NULL AS DECIMAL(18,2)) AS advertising_revenue
+FROM closed c WHERE event_day BETWEEN DATE '2026-12-29' AND DATE '2026-12-31'
+"""
+
 SPINE_ZERO_FILL_SQL = """
 WITH days AS (SELECT CAST(range AS DATE) AS event_day
               FROM range(DATE '2026-10-01', DATE '2027-01-01', INTERVAL 1 DAY)),

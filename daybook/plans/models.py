@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import day_range
 from daybook.operators.activity import daily_active
 from daybook.plans import catalogue as cat
-from daybook.plans.defaults import SPAN_HI
+from daybook.plans.defaults import SPAN_HI, SPAN_LO
 from daybook.plans.engagement import full_activity
 from daybook.sources.tables import Sources
 
@@ -135,62 +135,75 @@ def churn_propensity(spark: SparkSession, source_dir: str, last_day=SPAN_HI, hor
 
 
 _APP_FEATURES = [f"app_{i}" for i in range(len(cat.MOBILE_APPS))]
-PAYER_FEATURES = ["active_days_3", "sessions_3", "is_ios", "is_android", "organic", *_APP_FEATURES]
+PAYER_FEATURES = ["played", "sessions", "is_ios", "is_android", "organic", *_APP_FEATURES]
 
 
 def _install_frame(tables, lo, hi, days: int = 7) -> DataFrame:
+    """Devices installed on ``lo..hi`` as known at the end of their install day.
+
+    ``paid_at_once`` marks a purchase on that day, ``label`` one on the ``days`` after it.
+    """
+    ids = ["app", "synthetic_id"]
+    span = day_range(lo, hi + dt.timedelta(days=days))
+    known = F.col("app").isin(list(cat.MOBILE_APPS)) & F.col("synthetic_id").isNotNull()
     installs = (
-        tables["app_installs"]
-        .where(F.col("app").isin(list(cat.MOBILE_APPS)) & F.col("synthetic_id").isNotNull() & day_range(lo, hi).contains(F.col("first_seen")))
-        .groupBy("app", "synthetic_id")
+        tables["app_installs"].where(known & F.col("first_seen").isNotNull()).groupBy(*ids)
         .agg(F.min("first_seen").alias("first_seen"), F.min("install_source").alias("install_source"))
+        .where(day_range(lo, hi).contains(F.col("first_seen")))
     )
-    early = (
-        tables["mobile_activity"].where(F.col("synthetic_id").isNotNull())
-        .join(installs.select("app", "synthetic_id", "first_seen"), ["app", "synthetic_id"])
-        .where(F.datediff("event_day", "first_seen").between(0, 2))
-        .groupBy("app", "synthetic_id")
+    # one row a device and day, so that a device with many rows costs no more than others in the joins
+    play = (
+        tables["mobile_activity"].where(known & day_range(lo, hi).contains(F.col("event_day")))
+        .groupBy(*ids, F.col("event_day").alias("first_seen"))
         .agg(
-            F.count_distinct("event_day").alias("active_days_3"),
-            F.sum("session_count").alias("sessions_3"),
+            F.lit(1).alias("played"),
+            F.sum("session_count").alias("sessions"),
             F.max(F.when(F.lower("platform") == "ios", 1).otherwise(0)).alias("is_ios"),
             F.max(F.when(F.lower("platform") == "android", 1).otherwise(0)).alias("is_android"),
         )
     )
-    paid = (
-        tables["mobile_payments"].where(F.col("amount_paid_usd") > 0)
-        .join(installs.select("app", "synthetic_id", "first_seen"), ["app", "synthetic_id"])
-        .where(F.datediff("event_day", "first_seen").between(0, days))
-        .select("app", "synthetic_id").distinct().withColumn("paid", F.lit(1.0))
+    paid_days = (
+        tables["mobile_payments"].where(known & span.contains(F.col("event_day")) & (F.col("amount_paid_usd") > 0))
+        .groupBy(*ids).agg(F.collect_set("event_day").alias("paid_days"))
     )
-    frame = installs.join(early, ["app", "synthetic_id"], "left").join(paid, ["app", "synthetic_id"], "left")
+    age = lambda day: F.datediff(day, "first_seen")
+    frame = installs.join(play, [*ids, "first_seen"], "left").join(paid_days, ids, "left")
     return frame.select(
-        "app", "synthetic_id", "first_seen",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ("active_days_3", "sessions_3", "is_ios", "is_android")],
+        *ids, "first_seen",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ("played", "sessions", "is_ios", "is_android")],
         F.when(F.lower("install_source") == "organic", 1.0).otherwise(0.0).alias("organic"),
         *[F.when(F.col("app") == app, 1.0).otherwise(0.0).alias(name) for app, name in zip(cat.MOBILE_APPS, _APP_FEATURES)],
-        F.coalesce(F.col("paid"), F.lit(0.0)).alias("label"),
+        F.coalesce(F.exists("paid_days", lambda day: age(day) == 0), F.lit(False)).alias("paid_at_once"),
+        F.coalesce(F.exists("paid_days", lambda day: age(day).between(1, days)), F.lit(False)).cast("double").alias("label"),
     )
 
 
-def payer_model(spark: SparkSession, source_dir: str, last_day=SPAN_HI, days: int = 7):
-    """(fitted model, held-out AUC, tables) for first purchase within ``days`` of install."""
+def payer_model(spark: SparkSession, source_dir: str, first_day=SPAN_LO, last_day=SPAN_HI, days: int = 7):
+    """(fitted model, held-out AUC, tables) for a first purchase on the ``days`` after the install day.
+
+    It is fitted on installs from ``first_day`` on and checked on those of the last three
+    weeks whose outcome is known, without devices that were among the former.
+    """
     tables = Sources(spark, source_dir)
     known = last_day - dt.timedelta(days=days)
-    train = _install_frame(tables, dt.date(2026, 10, 1), known - dt.timedelta(days=21), days)
-    held = _install_frame(tables, known - dt.timedelta(days=20), known, days)
+    train = _install_frame(tables, first_day, known - dt.timedelta(days=21), days).where("NOT paid_at_once")
+    held = _install_frame(tables, known - dt.timedelta(days=20), known, days).where("NOT paid_at_once")
+    held = held.join(train.select("synthetic_id"), "synthetic_id", "left_anti")
     model = _classifier(PAYER_FEATURES).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(held))
     return model, auc, tables
 
 
-def payer_propensity(spark: SparkSession, source_dir: str, last_day=SPAN_HI, days: int = 7) -> DataFrame:
-    """Each mobile device installed in the span, scored by the chance of a first purchase
-    within seven days of install (logistic regression on early play)."""
-    model, auc, tables = payer_model(spark, source_dir, last_day, days)
-    frame = _install_frame(tables, dt.date(2026, 10, 1), last_day, days)
+def payer_propensity(
+    spark: SparkSession, source_dir: str, first_day=SPAN_LO, last_day=SPAN_HI, days: int = 7
+) -> DataFrame:
+    """Each mobile device installed on ``first_day..last_day``, scored by the chance of a first
+    purchase within ``days`` of install, from what is known at the end of the install day.
+    A device that has paid on that day has chance 1."""
+    model, auc, tables = payer_model(spark, source_dir, first_day, last_day, days)
+    frame = _install_frame(tables, first_day, last_day, days)
+    chance = F.when(F.col("paid_at_once"), 1.0).otherwise(vector_to_array("probability")[1])
     return model.transform(frame).select(
         "app", "synthetic_id", "first_seen", *PAYER_FEATURES,
-        vector_to_array("probability")[1].alias("purchase_probability"),
-        F.lit(auc).alias("held_out_auc"),
+        chance.alias("purchase_probability"), F.lit(auc).alias("held_out_auc"),
     )

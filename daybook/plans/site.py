@@ -9,6 +9,8 @@ all visitors of a site.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ def top_visitors(spark: SparkSession, source_dir: str, k: int = 20, buckets: int
 
 
 def _late(restated_days: int = RESTATED_DAYS):
-    deadline = F.to_timestamp_ntz(F.date_add("event_day", restated_days).cast("string"))
+    deadline = F.date_add("event_day", restated_days).cast("timestamp_ntz")
     return F.col("loaded_at") >= deadline
 
 
@@ -96,6 +98,31 @@ def heavy_visitors(spark: SparkSession, source_dir: str, k: int = 1000) -> DataF
     )
 
 
+def site_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits: runs of a visitor's events in which none comes more than ``gap_minutes`` after the last.
+
+    All of a visitor's events within one clock interval as long as the gap belong to one
+    visit, so they are first aggregated by interval. Only these rows, a fixed number a
+    day even for a visitor with millions of events, are then ordered and joined to visits.
+    """
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    events = _site(spark, source_dir).where("attr4 IS NOT NULL").dropDuplicates(["event_id"])
+    second = F.timestamp_diff("SECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("event_time"))
+    page = F.when(F.col("event_name") == "pageview", F.struct("event_time", "event_id", "attr2"))
+    parts = events.groupBy("attr1", "attr4", F.floor(second / (60 * gap_minutes)).alias("interval")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("events"),
+        F.count(page).alias("pageviews"), F.min(page).alias("entry"), F.max(page).alias("exit"),
+    )
+    order = W.partitionBy("attr1", "attr4").orderBy("first")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(order) + gap, F.lit(True)).cast("int")
+    visits = parts.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(order))
+    return visits.groupBy("attr1", "attr4", "visit").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("events").alias("events"), F.sum("pageviews").alias("pageviews"),
+        F.min("entry")["attr2"].alias("entry_page"), F.max("exit")["attr2"].alias("exit_page"),
+    ).drop("visit")
+
+
 def hourly_pageviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page views and distinct visitors per site, day and hour of the event time."""
     views = _site(spark, source_dir).where(F.col("event_name") == "pageview")
@@ -153,3 +180,15 @@ SELECT attr1, CAST(event_time AS DATE) AS event_day, CAST(hour(event_time) AS IN
        CAST(count(*) AS BIGINT) AS pageviews, CAST(count(DISTINCT attr4) AS BIGINT) AS visitors
 FROM site_events WHERE event_name = 'pageview' GROUP BY 1, 2, 3
 """
+
+SITE_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, attr1, attr4, event_time, event_name, attr2 FROM site_events WHERE attr4 IS NOT NULL),
+s AS (SELECT *, CASE WHEN event_time <= lag(event_time) OVER v + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+      FROM e WINDOW v AS (PARTITION BY attr1, attr4 ORDER BY event_time, event_id)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY attr1, attr4 ORDER BY event_time, event_id) AS visit FROM s)
+SELECT attr1, attr4, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+       count(*) FILTER (event_name = 'pageview') AS pageviews,
+       first(attr2 ORDER BY event_time, event_id) FILTER (event_name = 'pageview') AS entry_page,
+       last(attr2 ORDER BY event_time, event_id) FILTER (event_name = 'pageview') AS exit_page
+FROM n GROUP BY attr1, attr4, visit
+"""

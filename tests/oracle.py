@@ -9,7 +9,7 @@ import duckdb
 TABLES = (
     "site_events", "mobile_activity", "canvas_activity", "bingo_activity", "direct_payments",
     "mobile_payments", "web_history", "app_installs", "ad_daily", "studio_metrics",
-    "server_events", "holdback_ids",
+    "server_events", "holdback_ids", "tournament_results", "tournament_devices", "tournament_activity",
 )
 
 

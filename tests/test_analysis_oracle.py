@@ -2,6 +2,7 @@
 
 import pytest
 
+from daybook.plans import monthly
 from daybook.plans import quality as q
 from daybook.plans import revenue as r
 from daybook.plans import site as s
@@ -25,6 +26,8 @@ CASES = [
     ("event_day_drift", s.event_day_drift, s.EVENT_DAY_DRIFT_SQL),
     ("heavy_visitors", s.heavy_visitors, s.HEAVY_VISITORS_SQL),
     ("hourly_pageviews", s.hourly_pageviews, s.HOURLY_PAGEVIEWS_SQL),
+    ("site_sessions", s.site_sessions, s.SITE_SESSIONS_SQL),
+    ("monthly_report", monthly.monthly_report, monthly.MONTHLY_REPORT_SQL),
     ("source_validation", q.source_validation, q.SOURCE_VALIDATION_SQL),
     ("feed_gaps", q.feed_gaps, q.FEED_GAPS_SQL),
 ]

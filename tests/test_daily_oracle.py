@@ -26,6 +26,7 @@ CASES = [
     ("kpi_poker", daily.kpi_poker, daily.KPI_POKER_SQL),
     ("kpi_partner", daily.kpi_partner, daily.KPI_PARTNER_SQL),
     ("kpi_holdback", daily.kpi_holdback, daily.KPI_HOLDBACK_SQL),
+    ("kpi_tournament", daily.kpi_tournament, daily.KPI_TOURNAMENT_SQL),
     ("spine_zero_fill", daily.spine_zero_fill, daily.SPINE_ZERO_FILL_SQL),
     ("driver_days", daily.driver_days, daily.DRIVER_DAYS_SQL),
 ]
