@@ -10,6 +10,7 @@ ids is several times faster than encoding running text.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -88,7 +89,7 @@ class Encoder:
         return ids.to_numpy(zero_copy_only=False), bounds[np.searchsorted(edges, offsets)]
 
     def lookup(self, units: list[bytes]) -> list[bytes]:
-        """The ids of each unit as little-endian 32-bit integers."""
+        """The ids of each unit as 32-bit integers."""
         if len(self.known) > KEPT_UNITS:
             self.known.clear()
         known = self.known
@@ -96,7 +97,7 @@ class Encoder:
         for first in range(0, len(new), 50_000):
             part = new[first : first + 50_000]
             got = self.tokenizer.encode_batch_fast([u.decode() for u in part], add_special_tokens=False)
-            known.update((u, np.array(e.ids, "<u4").tobytes()) for u, e in zip(part, got, strict=True))
+            known.update((u, array("I", e.ids).tobytes()) for u, e in zip(part, got, strict=True))
         return [known[u] for u in units]
 
 
