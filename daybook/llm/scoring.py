@@ -1,8 +1,10 @@
 """Masked pseudo-likelihood of documents under a small bidirectional network.
 
 Each word is predicted from the two words on either side of it; the sum of the
-words' conditional log-probabilities is the document's score. The vocabulary comes
-from word counts over all documents. The network trains on all of them too: every
+words' conditional log-probabilities is the document's score. The vocabulary is the
+table of all words of all documents with their counts. The most frequent ones have an
+id of their own in the network. The others share ids, and a shared id's probability is
+split among its words by their counts. The network trains on all documents too: every
 partition takes gradient steps on its own texts from a common start, and the
 partitions' weights are averaged, once for each half of the corpus.
 """
@@ -13,6 +15,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +26,10 @@ from daybook.llm.texts import Words, blocks, read_table, stored, sums
 #: Words are in ``GROUPS`` groups of ``GROUPS`` ids; a word is predicted as its group, then as itself in it.
 GROUPS = 32
 VOCABULARY = GROUPS * GROUPS
-#: The last ids stand for all other words, by a hash. Id 0 is the edge of a text.
+#: The last ids are shared by all other words, by a hash. Id 0 is the edge of a text.
 RARE = 64
+#: Most frequent words whose shares every task holds in memory. Those of the others are joined.
+HELD = 200_000
 
 SIDES = (-2, -1, 1, 2)
 WIDTH = 16
@@ -33,13 +38,11 @@ RATE = 0.5
 SEED = 7
 
 
-def word_ids(data: np.ndarray, offsets: np.ndarray, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, bounds) of the texts' words."""
-    words = Words(data, offsets)
-    distinct = words.distinct.to_pylist()
+def word_ids(words: Words, distinct: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+    """The id of each word; ``distinct`` lists ``words.distinct``."""
     rare = VOCABULARY - RARE
     ids = np.fromiter((known.get(w) or rare + sum(w) % RARE for w in distinct), np.int64, len(distinct))
-    return (ids[words.codes] if len(distinct) else ids), words.bounds
+    return ids[words.codes] if len(distinct) else ids
 
 
 def contexts(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -112,8 +115,8 @@ class Network:
             self.sides[k][own[starts]] -= RATE * np.add.reduceat(back[order], starts) / np.sqrt(counts * n)
 
 
-def vocabulary(docs: DataFrame) -> dict[bytes, int]:
-    """Ids of the most frequent words of all documents; a word's id follows its rank."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word``, how often it occurs (``n``), and which shared id it has if it is rare (``shared``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in blocks(batches):
@@ -121,9 +124,29 @@ def vocabulary(docs: DataFrame) -> dict[bytes, int]:
             counts = np.bincount(words.codes, minlength=len(words.distinct))
             yield pa.RecordBatch.from_arrays([words.distinct.cast(pa.binary()), pa.array(counts)], names=["word", "n"])
 
+    @F.pandas_udf("int")
+    def shared(words: pd.Series) -> pd.Series:
+        return words.map(lambda w: sum(w) % RARE).astype("int32")
+
     counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    most = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE - 1).collect()
-    return {bytes(r.word): i for i, r in enumerate(most, 1)}
+    return stored(counts.withColumn("shared", shared("word")), "scoring-words")
+
+
+def vocabulary(counts: DataFrame) -> tuple[dict[bytes, int], dict[bytes, float], np.ndarray]:
+    """Ids of the most frequent words, log shares of the ``HELD`` most frequent, and the count of each shared id.
+
+    A word's id follows its rank. Its share is the part of its id's probability that it gets.
+    """
+    totals = np.zeros(RARE)
+    for r in counts.groupBy("shared").agg(F.sum("n").alias("n")).collect():
+        totals[r.shared] = r.n
+    most = counts.orderBy(F.desc("n"), "word").limit(HELD).toArrow()
+    words, n, shared = most["word"].to_pylist(), most["n"].to_numpy(), most["shared"].to_numpy()
+    own = VOCABULARY - RARE - 1
+    np.subtract.at(totals, shared[:own], n[:own])
+    shares = np.zeros(len(words))
+    shares[own:] = np.log(n[own:] / totals[shared[own:]])
+    return {w: i for i, w in enumerate(words[:own], 1)}, dict(zip(words, shares.tolist(), strict=True)), totals
 
 
 def averaged(models: DataFrame) -> np.ndarray | None:
@@ -151,8 +174,9 @@ def trained(docs: DataFrame, known: dict[bytes, int]) -> Network:
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, n, random = Network(start.copy()), 0, np.random.default_rng(SEED)
             for _, data, offsets in blocks(batches):
-                ids, bounds = word_ids(data, offsets, known)
-                around, order = contexts(ids, bounds), random.permutation(len(ids))
+                words = Words(data, offsets)
+                ids = word_ids(words, words.distinct.to_pylist(), known)
+                around, order = contexts(ids, words.bounds), random.permutation(len(ids))
                 for first in range(0, len(ids), BATCH):
                     batch = order[first : first + BATCH]
                     own.train(ids[batch], around[batch])
@@ -176,20 +200,41 @@ def pseudo_likelihoods(docs: DataFrame) -> DataFrame:
     has no words and scores 0. Repeated rows score alike, an empty table gives no rows,
     and other columns of ``docs`` play no part.
     """
-    known = vocabulary(docs)
+    counts = word_counts(docs)
+    known, shares, totals = vocabulary(counts)
     weights = trained(docs, known).weights
+    held = docs.sparkSession.sparkContext.broadcast(shares)  # a bounded number of words
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(weights)
+        network, row = Network(weights), TaskContext.get().partitionId() << 40
         for rows, data, offsets in blocks(batches):
-            ids, bounds = word_ids(data, offsets, known)
-            total = sums(network.log_probabilities(ids, contexts(ids, bounds)), bounds)
-            n = np.diff(bounds)
-            columns = [rows.column("doc_id").cast(pa.int64()), pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-
-    schema = "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
-    return docs.select("doc_id", "text").mapInArrow(score, schema)
+            words = Words(data, offsets)
+            distinct, bounds = words.distinct.to_pylist(), words.bounds
+            ids = word_ids(words, distinct, known)
+            share = np.fromiter((held.value.get(w, np.nan) for w in distinct), float, len(distinct))
+            share = share[words.codes] if len(distinct) else share
+            left = np.isnan(share)
+            chance = network.log_probabilities(ids, contexts(ids, bounds)) + np.where(left, 0, share)
+            ends = np.concatenate([[0], np.cumsum(left)])[bounds]
+            others = words.distinct.cast(pa.binary()).take(pa.array(words.codes[left]))
+            columns = {
+                "row": pa.array(np.arange(row, row + rows.num_rows)),
+                "doc_id": rows.column("doc_id").cast(pa.int64()),
+                "n_words": pa.array(np.diff(bounds)),
+                "known": pa.array(sums(chance, bounds)),
+                "others": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), others),
+            }
+            row += rows.num_rows
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "row long, doc_id long, n_words long, known double, others array<binary>"
+    scored = stored(docs.select("doc_id", "text").mapInArrow(score, schema), "scoring-rows")
+    share = F.log(F.col("n") / F.get(F.lit(totals), F.col("shared")))
+    others = scored.select("row", F.explode("others").alias("word")).join(counts, "word")
+    found = scored.drop("others").join(others.groupBy("row").agg(F.sum(share).alias("rest")), "row", "left")
+    total = F.col("known") + F.coalesce("rest", F.lit(0.0))
+    mean = total / F.greatest("n_words", F.lit(1))
+    return found.select("doc_id", "n_words", total.alias("log_likelihood"), mean.alias("mean_log_likelihood"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
