@@ -30,7 +30,14 @@ NUMBERS = re.compile(
     | (?P<social>\d{3}-\d\d-\d{4})
     | (?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\)\ ?|\d{3}[ .-])\d{3}[ .-]\d{4})
     | (?P<card>\d(?:[ -]?\d){12,18})
-    )(?!\w)""",
+    )(?:(?!\w)|(?<=\d-\d\d-\d\d)(?=[Tt]\d))""",
+    re.VERBOSE | re.ASCII,
+)
+#: Card numbers in one piece or in the usual groups, whatever numbers stand beside them.
+CARD = re.compile(
+    r"""(?<![\w.+])(?<!\D-)(?<!^-)(?=(
+      \d{13,19} | \d{4}([ -])\d{4}\2\d{4}\2\d{4} | \d{4}([ -])\d{6}\3\d{4,5}
+    )(?!\w))\d""",
     re.VERBOSE | re.ASCII,
 )
 MAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]+(?=@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})", re.ASCII)
@@ -101,15 +108,22 @@ class Pseudonyms:
         return ".".join(map(str, self.permute("address", int.from_bytes(bytes(parts), "big"), 1 << 32).to_bytes(4, "big")))
 
     def date(self, found: str) -> str | None:
-        order = "%Y-%m-%d" if found[4] == "-" else f"%d{found[2]}%m{found[2]}%Y"
-        try:
-            day = dt.datetime.strptime(found, order).date().toordinal()
-        except ValueError:
-            return None
-        if not FIRST_DAY <= day <= LAST_DAY:
-            return None
-        new = FIRST_DAY + self.permute("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)
-        return dt.date.fromordinal(new).strftime(order)
+        """Day first, or month first if that gives no date.
+
+        Days up to the 12th stay among themselves, so the new date is read in the same order.
+        """
+        mark = found[2]
+        for order in ["%Y-%m-%d"] if found[4] == "-" else [f"%d{mark}%m{mark}%Y", f"%m{mark}%d{mark}%Y"]:
+            try:
+                day = dt.datetime.strptime(found, order).date()
+            except ValueError:
+                continue
+            if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
+                return None
+            alike = lambda value: (dt.date.fromordinal(FIRST_DAY + value).day > 12) == (day.day > 12)
+            new = self.permute("date", day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, alike)
+            return dt.date.fromordinal(FIRST_DAY + new).strftime(order)
+        return None
 
     def social(self, found: str) -> str | None:
         number = int(found.replace("-", ""))
@@ -155,7 +169,13 @@ class Pseudonyms:
 
         if "@" in text:
             text = MAIL.sub(put, text)
-        return NUMBERS.sub(put, text), counts
+        parts, done = [], 0
+        for match in CARD.finditer(text):
+            if match.start() >= done and (new := self.card(match[1])) is not None:
+                parts += [NUMBERS.sub(put, text[done : match.start()]), new]
+                done = match.end(1)
+                counts["card"] += 1
+        return "".join([*parts, NUMBERS.sub(put, text[done:])]), counts
 
 
 def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:

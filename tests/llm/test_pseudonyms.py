@@ -48,6 +48,25 @@ def test_other_text_stays(text):
     assert Pseudonyms(KEY).replace(text) == (text, dict.fromkeys(["address", "date", "social", "phone", "card", "mail"], 0))
 
 
+@pytest.mark.parametrize(
+    ("text", "value"),
+    [
+        ("4111111111111111 123", "4111111111111111"),
+        ("4111111111111111 05/27", "4111111111111111"),
+        ("12 4111111111111111", "4111111111111111"),
+        ("1234 4111 1111 1111 1111", "4111 1111 1111 1111"),
+        ("at 2024-01-05T10:00", "2024-01-05"),
+        ("on 12/25/2023", "12/25/2023"),
+    ],
+)
+def test_neighbours_do_not_hide_a_value(text, value):
+    """Made-up values beside other numbers, in timestamps and with the month first."""
+    new, counts = Pseudonyms(KEY).replace(text)
+    assert value not in new and sum(counts.values()) == 1
+    assert new.replace(new[text.index(value) :][: len(value)], value) == text
+    assert Pseudonyms(KEY, back=True).replace(new)[0] == text
+
+
 def test_equal_values_stay_linked_however_written():
     digits = lambda t: re.sub(r"\D", "", t)[-10:]
     names = Pseudonyms(KEY)
