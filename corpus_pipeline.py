@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import mixing, near_copies, packing, quality_rules, secrets
 from daybook.llm.encode import tokenizer_file
-from daybook.llm.texts import read_table, stored
+from daybook.llm.texts import numbered, read_table, stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,9 +20,13 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    classes = near_copies.near_copies(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi")
+    """Keep one row of each class of near copies: the one with the smallest id, if any has one."""
+    rows = numbered(docs)
+    classes = near_copies.near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    kept = classes.select(F.col("doc_id").alias("row"), "class_id").join(ids, "row").groupBy("class_id").agg(first)
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

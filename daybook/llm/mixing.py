@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.texts import Words, blocks, read_table, stored
+from daybook.llm.texts import Words, blocks, numbered, read_table, stored
 
 #: Domains made of the labelled table's two marks.
 DOMAINS = ["clean", "poor", "toxic"]
@@ -182,14 +182,17 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] =
 def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
     """The rows of ``docs``, each as often as its rate says and unchanged.
 
-    The fraction of a rate is decided by a hash of ``doc_id``. Rates within a tenth of
+    The fraction of a rate is decided by a hash of ``doc_id``, or of the text without one. Rates within a tenth of
     a whole number count as that number, so documents at a rate near 1 all stay.
     """
-    rates = mixing_rates(docs, labels, weights).dropDuplicates(["doc_id"])
-    whole, chance = F.round("rate"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    rows = numbered(docs)
+    classifier = fitted(rows.select("doc.doc_id", "doc.text"), labels)
+    members = stored(memberships(rows.select(F.col("row").alias("doc_id"), "doc.text"), classifier), "memberships")
+    rates = members.select(F.col("doc_id").alias("row"), rate(fit_steps(members, weights)).alias("rate"))
+    own = F.xxhash64("doc.doc_id", F.when(F.col("doc.doc_id").isNull(), F.col("doc.text")))
+    whole, chance = F.round("rate"), F.pmod(own, F.lit(1 << 20)) / (1 << 20)
     times = F.when(F.abs(F.col("rate") - whole) <= 0.1, whole).otherwise(F.floor(F.col("rate") + chance)).cast("int")
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("doc"))
-    taken = rows.join(rates.select(F.col("doc_id").alias("id"), times.alias("times")).where("times > 0"), "id")
+    taken = rows.join(rates, "row").select("doc", times.alias("times")).where("times > 0")
     return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("doc.*")
 
 
