@@ -2,7 +2,8 @@
 
 Likeness is the log-likelihood ratio of a text's hashed word n-grams under two
 multinomials, one of trusted documents and one of the whole corpus, divided by the
-number of n-grams. Everything is a Spark SQL expression over one row; only the
+number of n-grams. The least score that passes follows from the scores of trusted
+documents held out of the fit. Everything is a Spark SQL expression over one row; only the
 counts of the fixed number of hash buckets are gathered.
 """
 
@@ -23,10 +24,13 @@ BUCKETS = 10_000
 TRUSTED_DOCS = 20_000
 
 #: Trusted n-grams spread like the whole corpus that are added to those counted.
-PRIOR = 1_000_000
+PRIOR = 1_000
 
-#: Texts whose mean log-likelihood ratio is lower read unlike any trusted text.
-LEAST_SCORE = -0.03
+#: One in so many trusted documents is held out of the fit, to see how trusted text scores.
+HELD_OUT = 5
+
+#: How far below the median a score may lie, in distances from the median to the lowest hundredth of held-out scores.
+REACH = 1.5
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -60,8 +64,7 @@ def grams(h: Column, i: Column) -> tuple[Column, Column]:
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log ratio of each bucket's share in the trusted documents to its share in all of ``docs``.
 
-    With few trusted documents the prior holds the ratios near zero, so little is
-    rejected on thin evidence.
+    The prior only keeps buckets without trusted n-grams finite.
     """
     marked = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
     both = F.concat(F.transform("hashes", lambda h, i: grams(h, i)[0]), F.transform("hashes", lambda h, i: grams(h, i)[1]))
@@ -74,6 +77,29 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return weights
 
 
+def likeness(ratios: Column) -> Column:
+    """Mean of the log ratios of a text's n-grams; 0 without words."""
+    total = F.aggregate(ratios, F.lit(0.0), lambda t, ratio: t + ratio)
+    return F.coalesce(F.try_divide(total, 2 * F.size("words")), F.lit(0.0))
+
+
+def log_ratios(weights: list[float]) -> Column:
+    """For each word, the summed weights of its two n-grams."""
+    table = F.lit(np.array(weights))
+    return F.transform("hashes", lambda h, i: sum(F.get(table, bucket) for bucket in grams(h, i)))
+
+
+def fitted(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
+    """The buckets' weights, and the least score of a text that reads like trusted ones."""
+    trusted = trusted_ids(labels)
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(HELD_OUT)) == 0
+    weights = bucket_weights(docs, trusted.where(~held_out))
+    unseen = with_words(docs.join(F.broadcast(trusted.where(held_out)), "doc_id", "left_semi").select("text"))
+    scores = unseen.where(F.size("words") >= LEAST_WORDS).select(likeness(log_ratios(weights)).alias("score"))
+    low, middle = scores.agg(F.percentile("score", F.lit(0.01)), F.percentile("score", F.lit(0.5))).first()
+    return weights, -math.inf if low is None else middle - REACH * (middle - low)
+
+
 def repeated_words() -> Column:
     """Words covered by windows that occur more than once, given the sorted ``repeats`` of their places."""
     places = F.col("repeats")
@@ -81,7 +107,7 @@ def repeated_words() -> Column:
     return F.aggregate(F.transform(places, covered), F.lit(0), lambda total, n: total + n)
 
 
-def judged(docs: DataFrame, weights: list[float], least_score: float = LEAST_SCORE) -> DataFrame:
+def judged(docs: DataFrame, weights: list[float], least_score: float) -> DataFrame:
     """``doc`` (the row itself), its measures, ``score``, ``base_failed`` and ``kept``."""
     text, words, hashes = F.coalesce("doc.text", F.lit("")), F.col("words"), F.col("hashes")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -95,9 +121,6 @@ def judged(docs: DataFrame, weights: list[float], least_score: float = LEAST_SCO
     twice = F.filter("sorted", lambda w, k: same(w, k - 1) | same(w, k + 1))
     repeats = F.coalesce(F.sort_array(F.transform(twice, lambda w: w["at"])), F.array().cast("array<int>"))
 
-    table = F.lit(np.array(weights))
-    ratios = F.transform(hashes, lambda h, i: sum(F.get(table, bucket) for bucket in grams(h, i)))
-    total = F.aggregate("ratios", F.lit(0.0), lambda t, ratio: t + ratio)
     base_failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
@@ -105,7 +128,7 @@ def judged(docs: DataFrame, weights: list[float], least_score: float = LEAST_SCO
         with_words(docs)
         .withColumn("windows", F.slice(F.transform(hashes, window), F.lit(1), n_windows))
         .withColumn("sorted", sorted_windows)
-        .withColumns({"repeats": repeats, "ratios": ratios, "lines": lines})
+        .withColumns({"repeats": repeats, "ratios": log_ratios(weights), "lines": lines})
         .select(
             "doc",
             F.size(words).cast("long").alias("n_words"),
@@ -113,14 +136,14 @@ def judged(docs: DataFrame, weights: list[float], least_score: float = LEAST_SCO
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             repeated_words().cast("long").alias("n_repeat_words"),
-            F.coalesce(F.try_divide(total, 2 * F.size(words)), F.lit(0.0)).alias("score"),
+            likeness(F.col("ratios")).alias("score"),
         )
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
     )
 
 
-def quality_rules(docs: DataFrame, labels: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def quality_rules(docs: DataFrame, labels: DataFrame, least_score: float | None = None) -> DataFrame:
     """``doc_id``, the measures, ``score``, ``base_failed`` and ``kept`` for each row of ``docs``.
 
     Words are runs of characters other than ASCII white space. ``n_repeat_words``
@@ -131,15 +154,16 @@ def quality_rules(docs: DataFrame, labels: DataFrame, least_score: float = LEAST
     trusted labels all scores are near zero.
     """
     own = docs.select("doc_id", "text")
-    weights = bucket_weights(own, trusted_ids(labels))
-    return judged(own, weights, least_score).select("doc.doc_id", *MEASURES, "score", "base_failed", "kept")
+    weights, least = fitted(own, labels)
+    return judged(own, weights, least if least_score is None else least_score).select("doc.doc_id", *MEASURES, "score", "base_failed", "kept")
 
 
-def passing(docs: DataFrame, labels: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def passing(docs: DataFrame, labels: DataFrame, least_score: float | None = None) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, unchanged."""
-    weights = bucket_weights(docs.select("doc_id", "text"), trusted_ids(labels))
+    weights, least = fitted(docs.select("doc_id", "text"), labels)
     # not a filter: the optimizer would copy all measures into it, once for each use
-    return judged(docs, weights, least_score).select(F.inline(F.when(F.col("kept"), F.array("doc"))))
+    verdicts = judged(docs, weights, least if least_score is None else least_score)
+    return verdicts.select(F.inline(F.when(F.col("kept"), F.array("doc"))))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -71,3 +71,12 @@ def test_passing_rows_keep_all_their_columns(mixed_docs, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == 300
     assert kept.where("score != 'kept as it is'").count() == 0
     assert quality_rules.passing(docs.limit(0), labels).count() == 0
+
+
+def test_few_labels_reject_what_many_do(mixed_docs):
+    """With the module's own settings, a tenth of the labels gives the same verdicts."""
+    docs, labels = mixed_docs
+    for most in (200, 60):
+        rows = quality_rules.quality_rules(docs, labels.where(f"doc_id < {most}")).where("doc_id >= 200").collect()
+        assert sum(r.kept for r in rows if r.doc_id % 4 == 3) == 0
+        assert sum(r.kept for r in rows if r.doc_id % 4 != 3) >= 145
