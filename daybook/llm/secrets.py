@@ -3,7 +3,7 @@
 The field tags the tokens of a text as the beginning, the inside or the outside of a
 secret, from their shape, the words before them and features of the whole text, and
 is decoded by Viterbi. Tokens that are short and without a digit are outside by
-definition, so a text's chain falls into short ones that are decoded on their own.
+definition unless a credential word or an assignment sign stands before them, so a text's chain falls into short ones that are decoded on their own.
 It is trained on a bounded sample of documents: tokens that the patterns find are
 secrets, all others aren't, and made-up secrets are set into sampled sentences.
 """
@@ -32,6 +32,11 @@ KINDS = ["assign", "access", "hex", "field"]
 
 #: Words that may hold a secret: with a digit, or long.
 SUSPECT = re.compile(r"(?<!\S)(?=\S*[0-9]|\S{24})\S+", re.ASCII)
+#: Words that follow a credential word or an assignment sign, whatever they are made of.
+LED = re.compile(
+    r"""(?:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api[_-]?)?key)\b["']?(?:\s+is\b)?\s*[:=]?|[:=])\s*(?=[^\s:=])(\S+)""",
+    re.IGNORECASE | re.ASCII,
+)
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=~-]{8,}")
 
 BEGIN, INSIDE, OUTSIDE = range(3)
@@ -63,7 +68,10 @@ def shape(token: str) -> list[str]:
 
 def chains(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[int]]]]:
     """(spans, features) of each run of neighbouring tokens that may be secret."""
-    suspects = [(m.start() + t.start(), m.start() + t.end()) for m in SUSPECT.finditer(text) for t in TOKEN.finditer(m[0])]
+    words = {m.end(): m.start() for m in SUSPECT.finditer(text)}
+    for m in LED.finditer(text):
+        words.setdefault(m.end(), m.start(1))
+    suspects = [(start + t.start(), start + t.end()) for end, start in sorted(words.items()) for t in TOKEN.finditer(text[start:end])]
     if not suspects:
         return
     whole = [f"text {min(len(suspects), 20) // 4}", f"assigns {min(text.count('=') , 9) // 3}"]
@@ -157,8 +165,8 @@ def tagged(text: str) -> Iterator[tuple[list[list[int]], list[int]]]:
         yield features, [t for t, _ in tags]
 
 
-def made_up_texts(rng: random.Random, plain: list[str]) -> Iterator[tuple[str, bool]]:
-    """Sentences with an invented credential or an ordinary number or name, and whether it is secret."""
+def made_up_texts(rng: random.Random, plain: list[str]) -> Iterator[tuple[str, int, int, bool]]:
+    """Sentences with an invented credential or an ordinary number or name: where it stands, and whether it is secret."""
     draw = lambda letters, k: "".join(rng.choices(letters, k=k))
     digits, letters, low = string.digits, string.ascii_letters + string.digits, string.ascii_lowercase
     credentials = [
@@ -167,6 +175,9 @@ def made_up_texts(rng: random.Random, plain: list[str]) -> Iterator[tuple[str, b
         lambda: "AKIA" + draw(string.ascii_uppercase + digits, 16),
         lambda: draw(low, 3) + "_" + draw(letters, 36),
     ]
+    name = lambda: draw(low, rng.randint(4, 9))
+    phrases = [lambda: name().title() + name().title(), lambda: name() + name(), lambda: draw(string.ascii_letters, rng.randint(10, 23))]
+    leads = ["passphrase: {}", "pwd={}", "pwd: {}", "password is {}", "passcode = {}", "credential {}", "secret: '{}'"]
     settings = ["password={}", 'token = "{}"', "secret: {}", "api_key='{}'", "{}", "credential {}", "passphrase: {}", "key={}"]
     ordinary = [
         lambda: f"+1 ({draw(digits, 3)}) {draw(digits, 3)}-{draw(digits, 4)}",
@@ -177,11 +188,21 @@ def made_up_texts(rng: random.Random, plain: list[str]) -> Iterator[tuple[str, b
         lambda: f"https://{draw(low, 8)}.example.com/{draw(low, 7)}/{draw(digits, 5)}",
         lambda: f"{draw(low, 12)}-{draw(low, 14)}{draw(digits, 1)}",
     ]
+    remarks = ["{}: {}", "{}={}", "{} = {}"]
     for _ in range(MADE_UP):
-        words = rng.choice(plain).split() if plain else []
+        words = [w for w in rng.choice(plain).split() if not SUSPECT.match(w)] if plain else []
         at = rng.randint(0, len(words))
-        for secret, found in ((True, rng.choice(settings).format(rng.choice(credentials)())), (False, rng.choice(ordinary)())):
-            yield " ".join([*words[max(0, at - 5) : at], found, *words[at : at + 5]]), secret
+        examples = [
+            (True, rng.choice(settings).format(rng.choice(credentials)())),
+            (True, rng.choice(leads).format(rng.choice(phrases)())),
+            (False, rng.choice(ordinary)()),
+            (False, rng.choice(remarks).format(name(), rng.choice(phrases)())),
+        ]
+        for secret, found in examples:
+            before = "".join(f"{w} " for w in words[max(0, at - 5) : at])
+            if not secret and any(m.end() > len(before) for m in LED.finditer(before + "x")):
+                before = ""  # what follows a credential word isn't ordinary
+            yield " ".join([before + found, *words[at : at + 5]]), len(before), len(before + found), secret
 
 
 def fitted(docs: DataFrame) -> Field:
@@ -198,9 +219,12 @@ def fitted(docs: DataFrame) -> Field:
     rows = sample.orderBy(F.xxhash64("features", "plain"), "plain").limit(TRAINING_CHAINS).collect()
     rng, field = random.Random(SEED), Field()
     examples = [(r.features, r.tags) for r in rows]
-    for text, secret in made_up_texts(rng, [r.plain for r in rows]):
+    for text, first, last, secret in made_up_texts(rng, [r.plain for r in rows]):
         for run, features in chains(text):
-            examples.append((features, [BEGIN] + [INSIDE] * (len(run) - 1) if secret else [OUTSIDE] * len(run)))
+            own = [start < last and first < end for start, end in run]
+            if any(own):
+                tags = [OUTSIDE if not (secret and o) else INSIDE if i and own[i - 1] else BEGIN for i, o in enumerate(own)]
+                examples.append((features, tags))
     for rate in (0.1, 0.05, 0.02):
         rng.shuffle(examples)
         for features, tags in examples:
