@@ -6,8 +6,8 @@ number of tokens the library gives for it. Transitions are compiled as units are
 first met. What a chunk of text does to any state it is entered in then has a
 short form: a ``head`` that completes the entering unit, the ``inner`` tokens emitted
 after that, and a ``tail`` left as the next state. Two such maps compose into one,
-and composing is associative, so chunks of one long text are read by different
-tasks and joined by a prefix scan.
+so chunks of one long text are read by different tasks. One task then joins the maps
+of a text in order.
 """
 
 from __future__ import annotations
