@@ -14,7 +14,8 @@ Kinds:
 * ``distinct``: distinct non-null ``key`` per day.
 * ``first_seen``: non-null ``key`` counted on the earliest day it has among
   the measure's rows over *all* history; only the count is bounded to the
-  window, never the scan, or returning users would look new.
+  window, never the scan, or returning users would look new. Where the table is a
+  source's files, the first days come from a stored index that reads only new files.
 
 Every aggregate is planned as partial then final aggregation, so the shuffle
 carries at most one row per product, day (and key for distinct counts) per map
@@ -33,33 +34,13 @@ from pyspark.sql import types as T
 
 from daybook.functions.calendar import Window
 from daybook.operators.exclusion import ListFacts, exclude_ids
+from daybook.operators.first_days import FirstDayIndex, can_index
+from daybook.operators.measure import Measure
 
 # Money and counts travel in one decimal column until the final cast. Casts
 # take DataType objects: a type given by name is parsed anew on every call.
 VALUE_TYPE = T.DecimalType(38, 2)
 TEXT = T.StringType()
-KINDS = ("sum", "rows", "distinct", "first_seen")
-
-
-@dataclass(frozen=True)
-class Measure:
-    table: str
-    day: str
-    kind: str = "sum"
-    value: str | None = None
-    key: str | None = None
-    where: str = "true"
-    exclude_key: bool = False
-
-    def __post_init__(self):
-        if self.kind not in KINDS:
-            raise ValueError(f"unknown measure kind {self.kind}")
-        if self.kind == "sum" and self.value is None:
-            raise ValueError("a sum measure needs a value")
-        if self.kind in ("distinct", "first_seen") and self.key is None:
-            raise ValueError(f"a {self.kind} measure needs a key")
-        if self.exclude_key and self.key is None:
-            raise ValueError("excluding listed ids needs a key")
 
 
 @dataclass(frozen=True)
@@ -165,6 +146,15 @@ def evaluate_measures(
         groups[(m.table, kind, solo)].append((product, metric, m))
     frames = []
     for (table, kind, solo), members in groups.items():
+        if kind == "first_seen" and solo is None and can_index(tables, members[0][2]):
+            for product, metric, m in members:
+                counts = FirstDayIndex(tables, m).counts(window)
+                frames.append(
+                    counts.select(
+                        F.lit(product).alias("app_name"), F.lit(metric).alias("metric"), "event_day", F.col("value").cast(VALUE_TYPE).alias("value")
+                    )
+                )
+            continue
         scan_window = None if kind == "first_seen" else window
         tagged = tagged_rows(tables[table], members, scan_window)
         if solo is not None:

@@ -94,10 +94,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(current)
 
-    def publish(self, frame: DataFrame) -> str:
-        """Write ``frame`` as the next version; it becomes current when the write commits."""
+    def publish(self, frame: DataFrame, attempt: bool = False) -> str:
+        """Write ``frame`` as the next version; it becomes current when the write commits.
+
+        As an ``attempt`` it may be written beside another job's version of the same number.
+        """
         numbers = [n for n, _, _ in self.versions()]
-        target = self.path((numbers[-1] + 1) if numbers else 1)
+        number = (numbers[-1] + 1) if numbers else 1
+        target = self.attempt_path(number) if attempt else self.path(number)
         frame.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "errorifexists"
         ).parquet(target)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from daybook.operators.activity import ActivityFeed
 from daybook.operators.classify import classify_sql, sql_in, sql_string
-from daybook.operators.metrics import Measure
+from daybook.operators.measure import Measure
 from daybook.plans.specs import ZERO, ProductSpec
 
 # Mobile apps whose own activity rows count, under the app's own label.

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import Window, as_date, day_range, labelled_spine, report_window
-from daybook.operators.activity import daily_active, rolling_active, unify_activity
+from daybook.operators.activity import daily_active, rolling_active
+from daybook.operators.activity_store import activity_of
 from daybook.operators.assemble import assemble, grid_rows
 from daybook.operators.classify import classify
 from daybook.operators.exclusion import exclude_ids, list_facts
+from daybook.operators.first_days import FirstDayIndex
 from daybook.operators.metrics import Blocklist, evaluate_measures
 from daybook.plans import catalogue as cat
 from daybook.plans.defaults import AS_OF, SPAN_HI, SPAN_LO
@@ -41,11 +43,11 @@ def activity_window_for(as_of: dt.date) -> Window:
 
 def activity_set_for(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     """The activity set of a daily run: every feed over as_of-34 .. as_of-1."""
-    return unify_activity(_sources(spark, source_dir), cat.ACTIVITY_FEEDS, activity_window_for(as_of))
+    return activity_of(spark, _sources(spark, source_dir), cat.ACTIVITY_FEEDS, activity_window_for(as_of))
 
 
 def activity_union(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
-    """One deduplicated (app, event_day, user_id) set from every activity feed."""
+    """One deduplicated (app, event_day, user_id) set from every activity feed, stored for all later reads."""
     return activity_set_for(spark, source_dir, as_of)
 
 
@@ -108,6 +110,12 @@ def installs_first_seen(spark: SparkSession, source_dir: str, lo=SPAN_LO, hi=SPA
     return rows.select("event_day", F.col("value").cast("bigint").alias("installs"))
 
 
+def first_day_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each web account's first day, from the stored index that the daily installs are counted from."""
+    index = FirstDayIndex(_sources(spark, source_dir), cat.WEB.installs).read()
+    return index.select(F.col("key").alias("user_id"), "first_day")
+
+
 def installs_registry(spark: SparkSession, source_dir: str, lo=SPAN_LO, hi=SPAN_HI) -> DataFrame:
     """Distinct registered ids per app label and recorded first day."""
     window = day_range(lo, hi)
@@ -315,6 +323,10 @@ WHERE first_day BETWEEN DATE '2026-10-01' AND DATE '2026-12-31'
 GROUP BY first_day
 """
 
+FIRST_DAY_INDEX_SQL = """
+SELECT user_id, min(event_day) AS first_day FROM web_history WHERE platform = 'web' AND user_id IS NOT NULL GROUP BY user_id
+"""
+
 INSTALLS_REGISTRY_SQL = """
 SELECT app, first_seen, CAST(count(DISTINCT synthetic_id) AS BIGINT) AS installs
 FROM app_installs

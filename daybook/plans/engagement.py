@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from daybook.functions.calendar import Window, day_range
 from daybook.functions.columns import safe_ratio, user_key
 from daybook.operators.activity import activity_rows, daily_active, rolling_active, unify_activity
+from daybook.operators.activity_store import activity_of
 from daybook.plans import catalogue as cat
 from daybook.plans.daily import ACTIVITY_SET_SQL_TEMPLATE
 from daybook.plans.defaults import SPAN_HI, SPAN_LO
@@ -32,7 +33,12 @@ SKETCH_LG_K = 16
 
 def full_activity(spark: SparkSession, source_dir: str, window: Window | None = None) -> DataFrame:
     """The activity set over the days of ``window`` (None: all days), NULL ids left out."""
-    return unify_activity(Sources(spark, source_dir), cat.ACTIVITY_FEEDS, window).where(F.col("user_id").isNotNull())
+    tables = Sources(spark, source_dir)
+    if window is None:
+        activity = unify_activity(tables, cat.ACTIVITY_FEEDS)
+    else:
+        activity = activity_of(spark, tables, cat.ACTIVITY_FEEDS, window)
+    return activity.where(F.col("user_id").isNotNull())
 
 
 def trailing_actives(spark: SparkSession, source_dir: str, window: Window, days: int, **kwargs) -> DataFrame:

@@ -32,6 +32,7 @@ from daybook.plans.report import MAU_DAYS, build_activity_set, build_report
 from daybook.plans.specs import ProductSpec
 from daybook.session import lasting_dir, work_dir
 from daybook.operators.activity import kept_set, unify_activity
+from daybook.operators.activity_store import can_store
 from daybook.sources.schemas import ACTIVITY_SCHEMA, KPI_SCHEMA
 from daybook.sources.tables import Sources
 
@@ -49,11 +50,14 @@ def fresh_rows(
 ) -> DataFrame:
     """The report rows of ``window``, checkpointed and checked.
 
-    An activity set built here is released as soon as the rows are written to
-    the checkpoint folder, so a long session does not keep one per run.
+    A set that isn't stored is kept for its two readers, and released as soon as the rows are
+    written to the checkpoint folder, so a long session does not keep one per run.
     """
-    owned = activity_set is None and any(p.uses_activity for p in products)
-    with kept_set(build_activity_set(tables, window)) if owned else nullcontext(activity_set) as activity:
+    holds = nullcontext
+    if activity_set is None and any(p.uses_activity for p in products):
+        activity_set = build_activity_set(spark, tables, window)
+        holds = nullcontext if can_store(spark, tables, cat.ACTIVITY_FEEDS) else kept_set
+    with holds(activity_set) as activity:
         rows = build_report(spark, tables, window, products, activity_set=activity).checkpoint(eager=True)
     if check:
         assert_kpis(spark, rows, [p.name for p in products if p.calendar], window)
@@ -153,6 +157,38 @@ def kpi_backfill(
     return rows
 
 
+def stale_figures(published: DataFrame, complete: DataFrame, window: Window) -> DataFrame:
+    """Each figure of ``window`` that differs between two KPI tables; two nulls are equal.
+
+    Both tables are laid out one figure a row and grouped once, so rows that only one of them has need no full join.
+    """
+    metrics = KPI_SCHEMA.fieldNames()[2:]
+    money = KPI_SCHEMA["transactional_bookings"].dataType
+    figure = lambda m: F.struct(F.lit(m).alias("metric"), F.col(m).cast(money).alias("value"))
+
+    def figures(table: DataFrame, side: str) -> DataFrame:
+        rows = table.where(window.contains(F.col("event_day")))
+        return rows.select("event_day", "app_name", F.inline(F.array(*map(figure, metrics)))).withColumnRenamed("value", side)
+
+    both = figures(published, "published").unionByName(figures(complete, "complete"), allowMissingColumns=True)
+    pairs = both.groupBy("event_day", "app_name", "metric").agg(
+        F.max("published").alias("published"), F.max("complete").alias("complete")
+    )
+    return pairs.where(~F.col("published").eqNullSafe(F.col("complete")))
+
+
+def true_up(spark: SparkSession, tables: Mapping[str, DataFrame], table: VersionedTable, window: Window) -> DataFrame:
+    """Correct the published figures of ``window`` that late events made stale, and return them.
+
+    The corrected table becomes visible in one step. Run again, the job finds nothing to correct.
+    """
+    published, complete = table.read(), fresh_rows(spark, tables, window)
+    stale = stale_figures(published, complete, window).checkpoint(eager=True)
+    if stale.take(1):
+        table.publish(replace_window(published, complete, window.lo, window.hi))
+    return stale
+
+
 def _chunks(window: Window, days: int) -> list[Window]:
     out, lo = [], window.lo
     while lo <= window.hi:

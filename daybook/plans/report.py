@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import Window, labelled_spine, report_window
-from daybook.operators.activity import ActivityFeed, daily_active, rolling_active, unify_activity
+from daybook.operators.activity import ActivityFeed, daily_active, rolling_active
+from daybook.operators.activity_store import activity_of
 from daybook.operators.assemble import GRID, assemble, grid_rows, metric_rows
 from daybook.operators.exclusion import list_facts
 from daybook.operators.metrics import Blocklist, evaluate_measures
@@ -57,9 +58,11 @@ def _relabel(frame: DataFrame, products: Sequence[ProductSpec], metric: str) ->
     )
 
 
-def build_activity_set(tables: Mapping[str, DataFrame], window: Window, feeds=ACTIVITY_FEEDS) -> DataFrame:
+def build_activity_set(
+    spark: SparkSession, tables: Mapping[str, DataFrame], window: Window, feeds=ACTIVITY_FEEDS
+) -> DataFrame:
     """The activity set over the days ``window``'s 30-day counts need."""
-    return unify_activity(tables, feeds, activity_window(window))
+    return activity_of(spark, tables, feeds, activity_window(window))
 
 
 def _fill(products: Sequence[ProductSpec]) -> dict[str, Column]:
@@ -92,7 +95,7 @@ def build_report(
 
     if any(p.uses_activity for p in products):
         if activity_set is None:
-            activity_set = build_activity_set(tables, window, feeds)
+            activity_set = build_activity_set(spark, tables, window, feeds)
         dau = _relabel(daily_active(activity_set, window), products, "daily_active_users")
         if dau is not None:
             parts.append(metric_rows(dau, "daily_active_users", "daily_active_users"))

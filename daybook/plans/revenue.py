@@ -128,11 +128,12 @@ def payment_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 1000
 def sample_payments(spark: SparkSession, source_dir: str, seed: int = 20270101, fraction: float = 0.01) -> DataFrame:
     """Each in-app payment row kept independently with probability ``fraction``.
 
-    A row is drawn by a hash of the seed and its place in its file, so the sample
-    doesn't depend on how the files are split into tasks.
+    A row is drawn by a hash of the seed, its file's path within the table and its place in the file, so
+    the sample doesn't depend on how the files are split into tasks.
     """
     rows = Sources(spark, source_dir)["mobile_payments"]
-    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    file = F.regexp_extract("_metadata.file_path", r"/mobile_payments\.parquet/(.*)$", 1)
+    draw = F.xxhash64(F.lit(seed), file, F.col("_metadata.row_index"))
     return rows.where(F.pmod(draw, F.lit(1 << 30)) < int(fraction * (1 << 30)))
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from daybook.operators.metrics import Measure
+from daybook.operators.measure import Measure
 
 ACTIVITY = "activity"
 ZERO = "zero"

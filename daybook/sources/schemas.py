@@ -136,6 +136,10 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+def source_schema(name: str) -> T.StructType:
+    return SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
+
+
 # Output of the daily report and layout of the stored KPI table.
 KPI_SCHEMA = T.StructType(
     [

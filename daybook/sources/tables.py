@@ -11,7 +11,8 @@ that had arrived, and how tests feed hand-built rows.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
+from daybook.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS, source_schema
 
 
 class SchemaMismatch(ValueError):
@@ -80,8 +81,17 @@ def columns_of_all(spark: SparkSession, files: list[str]) -> set[str]:
     return {r["name"] for r in found.collect()}
 
 
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The columns that all files of ``path`` share; files that differ in a type are an error."""
+def folder_columns(path: str, file: str) -> list[str]:
+    """Columns that stand in the names of the folders between a table and its file, as in ``event_day=2026-12-31/``."""
+    below = file.rpartition(f"/{path.rstrip('/').rpartition('/')[2]}/")[2]
+    return re.findall(r"([^/=]+)=[^/]*/", below)
+
+
+def stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> T.StructType:
+    """The columns that all files of ``path`` share; files that differ in a type are an error.
+
+    Columns that come from folder names have no stored type, so they take the declared one.
+    """
     key = (path, files_version(spark, path))
     if key not in _CHECKED:
         try:
@@ -89,9 +99,13 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType:
             schema, files = frame.schema, frame.inputFiles()
         except (PySparkException, Py4JJavaError) as error:
             raise SchemaMismatch(f"{path}: the files' columns don't fit together") from error
-        if len(files) > 1:
-            shared = columns_of_all(spark, files)
-            schema = T.StructType([f for f in schema.fields if f.name in shared])
+        if files:
+            in_folders = folder_columns(path, files[0])
+            shared = columns_of_all(spark, files) | set(in_folders)
+            types = {f.name: f.dataType for f in declared.fields if f.name in in_folders}
+            schema = T.StructType(
+                [T.StructField(f.name, types.get(f.name, f.dataType)) for f in schema.fields if f.name in shared]
+            )
         _CHECKED[key] = schema
     return _CHECKED[key]
 
@@ -103,11 +117,19 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = True)
     the files in a process); the scan itself uses the declared schema, so Catalyst prunes
     columns and pushes filters as usual.
     """
-    declared = SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
-    path = table_path(root, name)
+    declared, path = source_schema(name), table_path(root, name)
     if validate:
-        check_schema(name, stored_schema(spark, path), declared)
-    return spark.read.schema(declared).parquet(path)
+        check_schema(name, stored_schema(spark, path, declared), declared)
+    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
+
+
+def read_files(spark: SparkSession, root: str, name: str, files: Sequence[str]) -> DataFrame:
+    """Rows of some of a source's files only, folder columns included."""
+    declared, path = source_schema(name), table_path(root, name)
+    reader = spark.read.schema(declared)
+    if any(folder_columns(path, file) for file in files):
+        reader = reader.option("basePath", path)
+    return reader.parquet(*files).select(*declared.fieldNames())
 
 
 class Sources(Mapping[str, DataFrame]):
@@ -124,6 +146,7 @@ class Sources(Mapping[str, DataFrame]):
         self.root = root
         self.validate = validate
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._given = set(self._frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -134,6 +157,10 @@ class Sources(Mapping[str, DataFrame]):
             self._frames[name] = read_table(self.spark, self.root, name, self.validate)
         return self._frames[name]
 
+    def from_files(self, names: Iterable[str]) -> bool:
+        """True if the named tables are those under the root folder, none replaced by another DataFrame."""
+        return self.root is not None and not self._given.intersection(names)
+
     def __iter__(self):
         return iter(SCHEMAS)
 
@@ -142,9 +169,8 @@ class Sources(Mapping[str, DataFrame]):
 
     def replace(self, **frames: DataFrame) -> Sources:
         """A copy in which the named tables are the given DataFrames."""
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Sources(self.spark, self.root, merged, self.validate)
+        given = {name: self._frames[name] for name in self._given}
+        return Sources(self.spark, self.root, given | frames, self.validate)
 
     def version(self) -> str:
         """A text that changes when a file of any source under the root changes."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from daybook.plans import monthly
+from daybook.plans import attribution, ledger, monthly, players
 from daybook.plans import quality as q
 from daybook.plans import revenue as r
 from daybook.plans import site as s
@@ -29,6 +29,11 @@ CASES = [
     ("site_sessions", s.site_sessions, s.SITE_SESSIONS_SQL),
     ("monthly_report", monthly.monthly_report, monthly.MONTHLY_REPORT_SQL),
     ("source_validation", q.source_validation, q.SOURCE_VALIDATION_SQL),
+    ("payment_ledger", ledger.payment_ledger, ledger.PAYMENT_LEDGER_SQL),
+    ("wheel_purchase_match", ledger.wheel_purchase_match, ledger.WHEEL_PURCHASE_MATCH_SQL),
+    ("campaign_attribution", attribution.campaign_attribution, attribution.CAMPAIGN_ATTRIBUTION_SQL),
+    ("player_profiles", players.player_profiles, players.PLAYER_PROFILES_SQL),
+    ("holdback_experiment", players.holdback_experiment, players.HOLDBACK_EXPERIMENT_SQL),
     ("feed_gaps", q.feed_gaps, q.FEED_GAPS_SQL),
 ]
 

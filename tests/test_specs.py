@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from daybook.functions.calendar import Window, day_range, report_window
-from daybook.operators.metrics import Measure
+from daybook.operators.measure import Measure
 from daybook.plans.catalogue import CATALOGUE, calendar_products
 from daybook.plans.specs import ACTIVITY, ProductSpec
 
