@@ -4,7 +4,7 @@ Each word is predicted from the two words on either side of it; the sum of the
 words' conditional log-probabilities is the document's score. The vocabulary is the
 table of all words of all documents with their counts. The most frequent ones have an
 id of their own in the network. The others share ids, and a shared id's probability is
-split among its words by their counts. The network trains on all documents too: every
+split among its words by their counts. The network trains on all documents too, whose words are stored as ids once: every
 partition takes gradient steps on its own texts from a common start, and the
 partitions' weights are averaged, once for each half of the corpus.
 """
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.texts import Words, blocks, read_table, stored, sums
+from daybook.llm.texts import Words, blocks, read_table, segments, stored, sums
 
 #: Words are in ``GROUPS`` groups of ``GROUPS`` ids; a word is predicted as its group, then as itself in it.
 GROUPS = 32
@@ -31,6 +31,9 @@ RARE = 64
 #: Most frequent words whose shares every task holds in memory. Those of the others are joined.
 HELD = 200_000
 
+#: Words whose contexts a task holds at once. A longer text is a block of its own.
+BLOCK_IDS = 1 << 20
+
 SIDES = (-2, -1, 1, 2)
 WIDTH = 16
 BATCH = 4096
@@ -39,18 +42,24 @@ SEED = 7
 
 
 def word_ids(words: Words, distinct: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """The id of each word; ``distinct`` lists ``words.distinct``."""
+    """The id of each word; ``distinct`` lists ``words.distinct``. Short numbers sort fastest."""
     rare = VOCABULARY - RARE
-    ids = np.fromiter((known.get(w) or rare + sum(w) % RARE for w in distinct), np.int64, len(distinct))
+    ids = np.fromiter((known.get(w) or rare + sum(w) % RARE for w in distinct), np.int16, len(distinct))
     return ids[words.codes] if len(distinct) else ids
 
 
+def id_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with their stored ids, and the bounds of each text among them."""
+    for rows, data, offsets in blocks(batches, "ids", BLOCK_IDS * 2):
+        yield rows, data.view(np.int16), offsets // 2
+
+
 def contexts(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Ids of the words around each word; 0 beyond the edges of its text."""
-    padded = np.concatenate([[0, 0], ids, [0, 0]])
+    padded = np.concatenate([np.zeros(2, ids.dtype), ids, np.zeros(2, ids.dtype)])
     at, text = np.arange(len(ids)), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     inside = [(at + s >= bounds[text]) & (at + s < bounds[text + 1]) for s in SIDES]
-    return np.stack([np.where(ok, padded[at + s + 2], 0) for s, ok in zip(SIDES, inside, strict=True)], 1)
+    return np.stack([padded[at + s + 2] * ok for s, ok in zip(SIDES, inside, strict=True)], 1)
 
 
 class Network:
@@ -165,18 +174,45 @@ def averaged(models: DataFrame) -> np.ndarray | None:
     return (sum(np.frombuffer(r.weights, np.float64) for r in rows) / words).astype(np.float32) if words else None
 
 
-def trained(docs: DataFrame, known: dict[bytes, int]) -> Network:
-    """The network after one pass over all documents, averaged after each half."""
+def encoded(docs: DataFrame, known: dict[bytes, int], shares: dict[bytes, float]) -> DataFrame:
+    """``row``, ``doc_id``, ``n_words``, the words' ``ids``, the sum of their shares, and the words without one."""
+    held = docs.sparkSession.sparkContext.broadcast(shares)  # a bounded number of words
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for rows, data, offsets in blocks(batches):
+            words = Words(data, offsets)
+            distinct, bounds = words.distinct.to_pylist(), words.bounds
+            share = np.fromiter((held.value.get(w, np.nan) for w in distinct), float, len(distinct))
+            share = share[words.codes] if len(distinct) else share
+            left = np.isnan(share)
+            ends = np.concatenate([[0], np.cumsum(left)])[bounds]
+            others = words.distinct.cast(pa.binary()).take(pa.array(words.codes[left]))
+            columns = {
+                "row": pa.array(np.arange(row, row + rows.num_rows)),
+                "doc_id": rows.column("doc_id").cast(pa.int64()),
+                "n_words": pa.array(np.diff(bounds)),
+                "ids": segments(word_ids(words, distinct, known).view(np.uint8), bounds * 2).cast(pa.binary()),
+                "share": pa.array(sums(np.where(left, 0, share), bounds)),
+                "others": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), others),
+            }
+            row += rows.num_rows
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "row long, doc_id long, n_words long, ids binary, share double, others array<binary>"
+    return stored(docs.select("doc_id", "text").mapInArrow(encode, schema), "scoring-ids")
+
+
+def trained(texts: DataFrame) -> Network:
+    """The network after one pass over all encoded texts, averaged after each half."""
     network = Network()
     for half in (0, 1):
         start = network.weights
 
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, n, random = Network(start.copy()), 0, np.random.default_rng(SEED)
-            for _, data, offsets in blocks(batches):
-                words = Words(data, offsets)
-                ids = word_ids(words, words.distinct.to_pylist(), known)
-                around, order = contexts(ids, words.bounds), random.permutation(len(ids))
+            for _, ids, bounds in id_blocks(batches):
+                around, order = contexts(ids, bounds), random.permutation(len(ids))
                 for first in range(0, len(ids), BATCH):
                     batch = order[first : first + BATCH]
                     own.train(ids[batch], around[batch])
@@ -186,7 +222,7 @@ def trained(docs: DataFrame, known: dict[bytes, int]) -> Network:
                 part = TaskContext.get().partitionId()
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "n": [n], "weights": [packed]})
 
-        own_half = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half).select("text")
+        own_half = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half).select("ids")
         models = stored(own_half.mapInArrow(learn, "part long, n long, weights binary"), "scoring-models")
         weights = averaged(models)
         network = network if weights is None else Network(weights)
@@ -202,37 +238,20 @@ def pseudo_likelihoods(docs: DataFrame) -> DataFrame:
     """
     counts = word_counts(docs)
     known, shares, totals = vocabulary(counts)
-    weights = trained(docs, known).weights
-    held = docs.sparkSession.sparkContext.broadcast(shares)  # a bounded number of words
+    texts = encoded(docs, known, shares)
+    weights = trained(texts).weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, row = Network(weights), TaskContext.get().partitionId() << 40
-        for rows, data, offsets in blocks(batches):
-            words = Words(data, offsets)
-            distinct, bounds = words.distinct.to_pylist(), words.bounds
-            ids = word_ids(words, distinct, known)
-            share = np.fromiter((held.value.get(w, np.nan) for w in distinct), float, len(distinct))
-            share = share[words.codes] if len(distinct) else share
-            left = np.isnan(share)
-            chance = network.log_probabilities(ids, contexts(ids, bounds)) + np.where(left, 0, share)
-            ends = np.concatenate([[0], np.cumsum(left)])[bounds]
-            others = words.distinct.cast(pa.binary()).take(pa.array(words.codes[left]))
-            columns = {
-                "row": pa.array(np.arange(row, row + rows.num_rows)),
-                "doc_id": rows.column("doc_id").cast(pa.int64()),
-                "n_words": pa.array(np.diff(bounds)),
-                "known": pa.array(sums(chance, bounds)),
-                "others": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), others),
-            }
-            row += rows.num_rows
-            yield pa.RecordBatch.from_pydict(columns)
+        network = Network(weights)
+        for rows, ids, bounds in id_blocks(batches):
+            total = sums(network.log_probabilities(ids, contexts(ids, bounds)), bounds)
+            yield pa.RecordBatch.from_pydict({**{c: rows.column(c) for c in ("row", "doc_id", "n_words", "share")}, "chance": total})
 
-    schema = "row long, doc_id long, n_words long, known double, others array<binary>"
-    scored = stored(docs.select("doc_id", "text").mapInArrow(score, schema), "scoring-rows")
+    scored = texts.drop("others").mapInArrow(score, "row long, doc_id long, n_words long, share double, chance double")
     share = F.log(F.col("n") / F.get(F.lit(totals), F.col("shared")))
-    others = scored.select("row", F.explode("others").alias("word")).join(counts, "word")
-    found = scored.drop("others").join(others.groupBy("row").agg(F.sum(share).alias("rest")), "row", "left")
-    total = F.col("known") + F.coalesce("rest", F.lit(0.0))
+    others = texts.select("row", F.explode("others").alias("word")).join(counts, "word")
+    found = scored.join(others.groupBy("row").agg(F.sum(share).alias("rest")), "row", "left")
+    total = F.col("chance") + F.col("share") + F.coalesce("rest", F.lit(0.0))
     mean = total / F.greatest("n_words", F.lit(1))
     return found.select("doc_id", "n_words", total.alias("log_likelihood"), mean.alias("mean_log_likelihood"))
 

@@ -41,12 +41,13 @@ def blocks(
     """Cut record batches into slices of at most ``limit`` bytes of text.
 
     Yields (slice, bytes, offsets): row ``i``'s UTF-8 text is
-    ``bytes[offsets[i]:offsets[i + 1]]``. A null text counts as empty.
+    ``bytes[offsets[i]:offsets[i + 1]]``. A null text counts as empty. The column may be binary too.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        texts = batch.column(column).cast(pa.large_string())
+        texts = batch.column(column)
+        texts = texts.cast(pa.large_binary() if pa.types.is_binary(texts.type) else pa.large_string())
         if texts.null_count:
             texts = texts.fill_null("")
         _, offset_buffer, data = texts.buffers()
