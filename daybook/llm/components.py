@@ -16,7 +16,7 @@ def _lowest(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for each node but the roots.
 
-    ``edges`` has long columns ``a`` and ``b``. Every pass hangs each node's larger
+    ``edges`` has columns ``a`` and ``b`` of one type that can be ordered. Every pass hangs each node's larger
     neighbours, then its smaller ones, on the smallest neighbour, until only
     stars are left. The edges never grow in number, and each pass is written to the
     shared work folder.

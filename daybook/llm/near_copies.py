@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.components import components
@@ -35,6 +35,14 @@ BLOCK_TEXTS = 1024
 
 SEED = 20_240_611
 
+#: Names one text: rows that repeat a ``doc_id`` may hold different ones. Null ids come last.
+TEXT_ID = "struct<none:boolean,doc_id:long,text_hash:long>"
+
+
+def text_id() -> Column:
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("none"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
 
 def banding(threshold: float, recall: float, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
     """(bands, rows): the longest bands that still reach ``recall`` for a pair exactly at ``threshold``."""
@@ -95,15 +103,15 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
             flat = pa.array(np.ascontiguousarray(found.T).reshape(-1).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
-                    own.column("doc_id").cast(pa.int64()).take(pa.array(full)),
+                    own.column("id").take(pa.array(full)),
                     *map(pa.array, prints),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * bands), flat),
                 ],
-                names=["doc_id", "print_a", "print_b", "bands"],
+                names=["id", "print_a", "print_b", "bands"],
             )
 
-    schema = "doc_id long, print_a long, print_b long, bands array<long>"
-    return docs.select("doc_id", "text").mapInArrow(sign, schema)
+    schema = f"id {TEXT_ID}, print_a long, print_b long, bands array<long>"
+    return docs.select(text_id().alias("id"), "text").mapInArrow(sign, schema)
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
@@ -165,30 +173,34 @@ def verified(docs: DataFrame, sets: DataFrame, groups: DataFrame, n: int, thresh
         links = linked(sizes, np.repeat(np.arange(len(sizes)), sizes.astype(np.int64)), hashes, threshold)
         if table["one"][0].as_py() != table["other"][0].as_py():
             links &= block[:, None] != block[None, :]  # links inside a block are found where it meets itself
-        ids = table["id"].to_numpy()
-        some = links.any(1)
+        ids, some = table["id"].combine_chunks(), links.any(1)
         return pa.table(
             {
-                "id": ids[some],
-                "root": ids[roots(links)][some],
+                "id": ids.filter(pa.array(some)),
+                "root": ids.take(pa.array(roots(links)[some])),
                 "links": (links @ table["copies"].to_numpy().astype(np.float64)).astype(np.int64)[some],
             }
         )
 
     ids = groups.select("node", "root").unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
     members = sets.select("id", "copies").join(ids.select(F.col("node").alias("id"), F.col("root").alias("group")), "id")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members, "id").dropDuplicates(["id"])
-    grams = stored(texts.mapInArrow(read, "id long, copies long, group long, size long, grams binary"), "ngram-sets")
+    texts = docs.select(text_id().alias("id"), "text").join(members, "id").dropDuplicates(["id"])
+    grams = stored(texts.mapInArrow(read, f"id {TEXT_ID}, copies long, group {TEXT_ID}, size long, grams binary"), "ngram-sets")
     large = grams.groupBy("group").agg(F.sum("size").alias("n"), F.count("*").alias("m"))
     n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_NGRAMS, F.col("m") / BLOCK_TEXTS)).cast("int")
+    # few groups need several blocks; stored, their size is known and decides how they are joined
+    several = stored(large.select("group", n_blocks.alias("n_blocks")).where("n_blocks > 1"), "large-groups")
     own, other = F.col("block"), F.col("meets")
     dealt = (
-        grams.join(large.select("group", n_blocks.alias("n_blocks")), "group")
+        grams.join(several, "group", "left")
+        .withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
         .withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select("*", F.least(own, other).alias("one"), F.greatest(own, other).alias("other"))
     )
-    return dealt.groupBy("group", "one", "other").applyInArrow(compare, "id long, root long, links long")
+    # dealt by pairs of blocks, or all pairs of a group would stay in the group's task
+    pairs = dealt.repartition("group", "one", "other").groupBy("group", "one", "other")
+    return pairs.applyInArrow(compare, f"id {TEXT_ID}, root {TEXT_ID}, links long")
 
 
 def near_copies(docs: DataFrame, n: int = WORDS, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
@@ -200,14 +212,14 @@ def near_copies(docs: DataFrame, n: int = WORDS, threshold: float = THRESHOLD, r
 
     Words are runs of characters other than ASCII white space. A text of fewer
     than ``n`` words is one n-gram. A null text, or one without words, is linked to
-    none. Rows that repeat a ``doc_id`` count as copies if their texts are equal. Other
+    none. Rows that repeat a ``doc_id`` are texts of their own, linked like others. Other
     columns of ``docs`` play no part, and an empty table gives no rows.
     """
     bands, rows = banding(threshold, recall)
     signed = stored(signatures(docs, n, bands, rows), "signatures")
     prints = ["print_a", "print_b"]
     collapsed = signed.groupBy(*prints).agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")
     )
     sets = stored(collapsed, "ngram-prints")
     found = stored(verified(docs, sets, candidate_groups(sets), n, threshold), "links")
@@ -219,11 +231,11 @@ def near_copies(docs: DataFrame, n: int = WORDS, threshold: float = THRESHOLD, r
         .join(links, "id", "left")
         .select(
             *prints,
-            F.coalesce("root", "id").alias("class_id"),
+            F.coalesce("root", "id").getField("doc_id").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    with_words = signed.select("doc_id", *prints).join(of_sets, prints).select("doc_id", "class_id", "n_links")
+    with_words = signed.select("id.doc_id", *prints).join(of_sets, prints).select("doc_id", "class_id", "n_links")
     has_word = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     without = docs.where(~has_word).select(F.col("doc_id").cast("long").alias("doc_id"))
     return with_words.unionByName(without.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).alias("n_links")))

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import near_copies
 from daybook.llm.components import components
@@ -59,6 +60,33 @@ def test_equals_brute_force_for_any_block_size(spark, texts, monkeypatch, block_
     assert got == brute_force(texts)
 
 
+def test_repeated_ids_with_different_texts(spark):
+    """Made-up texts: each of two texts with id 7 has a near copy of its own."""
+    a, b = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(7, a), (7, b), (8, a + " end"), (9, b + " end"), (7, a), (3, "other words"), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or -1, r.class_id, r.n_links) for r in near_copies.near_copies(docs).collect())
+    assert got == [(-1, 7, 2), (3, 3, 0), (7, 7, 2), (7, 7, 2), (7, 7, 2), (8, 7, 2), (9, 7, 2)]
+
+
+def test_pairs_of_blocks_are_dealt_apart(spark, monkeypatch):
+    """A large group of made-up near copies is compared in as many tasks as it has pairs of blocks."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 10)
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(i, f"{text} {i}") for i in range(60)], "doc_id long, text string")
+    sets = near_copies.signatures(docs, 5, 24, 5).withColumn("copies", F.lit(1).cast("long")).persist()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = near_copies.verified(docs, sets, near_copies.candidate_groups(sets), 5, 0.8)
+        assert found.select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+        sets.unpersist()
+
+
 def test_empty_table(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
