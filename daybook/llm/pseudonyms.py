@@ -23,6 +23,9 @@ from daybook.llm.texts import read_table
 
 ROUNDS = 8
 
+#: Longest piece of a mail name that is permuted as one number.
+PIECE = 64
+
 NUMBERS = re.compile(
     r"""(?<![\w.+-])(?:
       (?P<address>\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
@@ -98,7 +101,7 @@ class Pseudonyms:
     """Replacements under one key. A value that fails its kind's test is ``None``: it stays as it is."""
 
     def __init__(self, key: bytes, back: bool = False):
-        permute = Permutation(key)
+        permute, self.back = Permutation(key), back
         self.permute: Callable = lambda *a, **b: permute(*a, **b, back=back)
 
     def address(self, found: str) -> str | None:
@@ -144,13 +147,26 @@ class Pseudonyms:
         return refill(found, f"{new}{check_digit(new)}")
 
     def mail(self, found: str) -> str | None:
-        """The name before the @: letters stay letters and digits digits."""
+        """The name before the @: letters stay letters and digits digits.
+
+        A long name is replaced piece by piece, each under a name that holds a hash of all clear text before it.
+        """
+        if len(found) <= PIECE:
+            return self.mail_piece(found, "mail")
+        parts, before = [], hashlib.sha256()
+        for first in range(0, len(found), PIECE):
+            piece = found[first : first + PIECE]
+            parts.append(self.mail_piece(piece, f"mail|{before.hexdigest()}"))
+            before.update((parts[-1] if self.back else piece).lower().encode())
+        return "".join(parts)
+
+    def mail_piece(self, found: str, name: str) -> str:
         sizes = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in found]
         shape = "".join("9" if c.isdigit() else "a" if c.isalpha() else c for c in found)
         value = 0
         for c, size in zip(found.lower(), sizes, strict=True):
             value = value * size + (int(c) if size == 10 else ord(c) - 97 if size == 26 else 0)
-        value, new = self.permute(f"mail|{shape}", value, math.prod(sizes)), []
+        value, new = self.permute(f"{name}|{shape}", value, math.prod(sizes)), []
         for c, size in zip(reversed(found), reversed(sizes), strict=True):
             value, at = divmod(value, size)
             letter = chr(97 + at).upper() if c.isupper() else chr(97 + at)

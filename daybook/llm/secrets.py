@@ -34,7 +34,7 @@ KINDS = ["assign", "access", "hex", "field"]
 SUSPECT = re.compile(r"(?<!\S)(?=\S*[0-9]|\S{24})\S+", re.ASCII)
 #: Words that follow a credential word or an assignment sign, whatever they are made of.
 LED = re.compile(
-    r"""(?:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api[_-]?)?key)\b["']?(?:\s+is\b)?\s*[:=]?|[:=])\s*(?=[^\s:=])(\S+)""",
+    r"""(?:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api[_-]?)?key)\b["']?(?:\s++is\b)?\s*+[:=]?|[:=])\s*+(?=[^\s:=])(\S+)""",
     re.IGNORECASE | re.ASCII,
 )
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=~-]{8,}")

@@ -43,6 +43,16 @@ def test_private_values_change_within_their_format_and_back(text):
     assert Pseudonyms(b"another key").replace(text)[0] != new
 
 
+def test_long_names_and_texts():
+    """Made-up mail names up to a million letters long; equal names keep equal replacements."""
+    for n in (64, 65, 3_100, 1_000_000):
+        text = f"x {'Ab3.' * (n // 4)}{'q' * (n % 4)}@mail.example.com y"
+        new, counts = Pseudonyms(KEY).replace(text)
+        assert counts["mail"] == 1 and new != text and len(new) == len(text)
+        assert Pseudonyms(KEY, back=True).replace(new)[0] == text
+        assert Pseudonyms(KEY).replace(text.lower())[0] == new.lower()
+
+
 @pytest.mark.parametrize("text", PLAIN)
 def test_other_text_stays(text):
     assert Pseudonyms(KEY).replace(text) == (text, dict.fromkeys(["address", "date", "social", "phone", "card", "mail"], 0))
