@@ -14,7 +14,9 @@ from daybook.sources.tables import Sources
 def plan(spark, sf_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        rows = build_report(spark, Sources(spark, sf_dir), report_window("2027-01-01"))
+        # given as frames, so that the plan reads all feeds instead of the stored activity set and first days
+        tables = Sources(spark, None, dict(Sources(spark, sf_dir)))
+        rows = build_report(spark, tables, report_window("2027-01-01"))
         mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
         yield rows._jdf.queryExecution().explainString(mode)
     finally:
