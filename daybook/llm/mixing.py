@@ -3,7 +3,7 @@
 A classifier fitted on the labelled table gives every document a probability for each
 domain, in steps of 1 / 400. A document's rate is how often it should occur in the mixed corpus. Rates
 start at 1 and follow projected gradient steps on the squared gap between expected and target
-tokens, each domain's gap measured against its size. Documents of equal probabilities have equal
+tokens, each domain's gap measured against the larger of its size and its target. Documents of equal probabilities have equal
 gradients and so equal rates. Their tokens are summed once over the whole corpus, to a table whose size the
 steps of the probabilities bound, and each gradient is taken from it.
 """
@@ -36,6 +36,9 @@ GRID = 400
 STEPS = 20_000
 CLOSE = 0.001
 
+#: No document is to occur more often than this, however few its domain has.
+MOST = 4.0
+
 
 def domain() -> Column:
     """The domain of a labelled row, as its place in ``DOMAINS``; null if its marks are."""
@@ -153,6 +156,7 @@ def with_rates(members: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Add each row's ``rate``, and ``on_target``: are all expected totals within ``CLOSE`` of their targets?
 
     ``CLOSE`` is a share of all tokens. The targets keep the tokens of the domain with the largest weight as they are.
+    A domain with too few tokens for its target is repeated up to ``MOST`` times and leaves the others as they should be.
     """
     members = members.withColumn("cell", cell())
     rows = members.groupBy("cell").agg(F.sum("n_tokens").alias("n"), F.any_value("posterior").alias("p")).collect()
@@ -162,14 +166,16 @@ def with_rates(members: DataFrame, weights: dict[str, float]) -> DataFrame:
     p = np.array([r.p for r in rows])
     totals, wanted = tokens @ p, np.array([weights[d] for d in DOMAINS], float)
     target = wanted * totals[wanted.argmax()] / wanted.max()
-    size = np.maximum(totals, 1e-9)
+    size = np.maximum(np.maximum(totals, target), 1e-9)
     length = 1 / np.linalg.eigvals((p.T * tokens) @ p / size[:, None]).real.max()
     rates = np.ones(len(rows))
     for _ in range(STEPS):
         gap = (tokens * rates) @ p - target
         if (np.abs(gap) <= CLOSE * totals.sum()).all():
             break
-        rates = np.maximum(rates - p @ (length * gap / size), 0)
+        before, rates = rates, np.clip(rates - p @ (length * gap / size), 0, MOST)
+        if np.abs(rates - before).max() < 1e-7:  # the closest that the documents allow
+            break
     found = pd.DataFrame({"cell": [r.cell for r in rows], "rate": rates})
     found["on_target"] = bool((np.abs(gap) <= CLOSE * totals.sum()).all())
     by_cell = members.sparkSession.createDataFrame(found, "cell int, rate double, on_target boolean")
