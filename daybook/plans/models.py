@@ -16,6 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,6 +139,15 @@ _APP_FEATURES = [f"app_{i}" for i in range(len(cat.MOBILE_APPS))]
 PAYER_FEATURES = ["played", "sessions", "is_ios", "is_android", "organic", *_APP_FEATURES]
 
 
+def _installs(tables, known, lo, hi) -> DataFrame:
+    """App, device, install day and source of the devices first registered on ``lo..hi``."""
+    return (
+        tables["app_installs"].where(known & F.col("first_seen").isNotNull()).groupBy("app", "synthetic_id")
+        .agg(F.min("first_seen").alias("first_seen"), F.min("install_source").alias("install_source"))
+        .where(day_range(lo, hi).contains(F.col("first_seen")))
+    )
+
+
 def _install_frame(tables, lo, hi, days: int = 7) -> DataFrame:
     """Devices installed on ``lo..hi`` as known at the end of their install day.
 
@@ -146,11 +156,7 @@ def _install_frame(tables, lo, hi, days: int = 7) -> DataFrame:
     ids = ["app", "synthetic_id"]
     span = day_range(lo, hi + dt.timedelta(days=days))
     known = F.col("app").isin(list(cat.MOBILE_APPS)) & F.col("synthetic_id").isNotNull()
-    installs = (
-        tables["app_installs"].where(known & F.col("first_seen").isNotNull()).groupBy(*ids)
-        .agg(F.min("first_seen").alias("first_seen"), F.min("install_source").alias("install_source"))
-        .where(day_range(lo, hi).contains(F.col("first_seen")))
-    )
+    installs = _installs(tables, known, lo, hi)
     # one row a device and day, so that a device with many rows costs no more than others in the joins
     play = (
         tables["mobile_activity"].where(known & day_range(lo, hi).contains(F.col("event_day")))
@@ -207,3 +213,74 @@ def payer_propensity(
         "app", "synthetic_id", "first_seen", *PAYER_FEATURES,
         chance.alias("purchase_probability"), F.lit(auc).alias("held_out_auc"),
     )
+
+
+VALUE_FEATURES = ["active_days", "log_sessions", "log_paid", "payer", "organic", *_APP_FEATURES]
+
+
+def _first_week_frame(tables, lo, hi, last_day, horizon: int) -> DataFrame:
+    """Devices installed on ``lo..hi`` with play and payments of their first seven days, and
+    ``later``, what they spent on the ``horizon`` days after these (refunds taken off, at least 0)."""
+    ids = ["app", "synthetic_id"]
+    known = F.col("app").isin(list(cat.MOBILE_APPS)) & F.col("synthetic_id").isNotNull()
+    days = known & day_range(lo, last_day).contains(F.col("event_day"))
+    # one row a device and day from each table, so that a device with many rows costs no more than others
+    play = tables["mobile_activity"].where(days).groupBy(*ids, "event_day").agg(F.sum("session_count").alias("sessions"))
+    paid = (
+        tables["mobile_payments"].where(days).dropDuplicates(["transaction_id"])
+        .groupBy(*ids, "event_day").agg(F.sum("amount_paid_usd").cast("double").alias("amount"))
+    )
+    installs = _installs(tables, known, lo, hi)
+    rows = installs.join(play.unionByName(paid, allowMissingColumns=True), ids, "left")
+    age = F.datediff("event_day", "first_seen")
+    total = lambda column, first, last: F.greatest(F.coalesce(F.sum(F.when(age.between(first, last), F.col(column))), F.lit(0)), F.lit(0))
+    sums = rows.groupBy(*ids, "first_seen", "install_source").agg(
+        F.count(F.when(age.between(0, 6), F.col("sessions"))).cast("double").alias("active_days"),
+        total("sessions", 0, 6).alias("sessions"),
+        total("amount", 0, 6).alias("paid"),
+        total("amount", 7, 6 + horizon).alias("later"),
+    )
+    return sums.select(
+        *ids, "first_seen", "active_days",
+        F.log1p("sessions").alias("log_sessions"),
+        F.log1p("paid").alias("log_paid"),
+        (F.col("paid") > 0).cast("double").alias("payer"),
+        F.when(F.lower("install_source") == "organic", 1.0).otherwise(0.0).alias("organic"),
+        *[(F.col("app") == app).cast("double").alias(name) for app, name in zip(cat.MOBILE_APPS, _APP_FEATURES)],
+        "later", (F.col("later") > 0).cast("double").alias("label"),
+    )
+
+
+def player_value_forecast(
+    spark: SparkSession, source_dir: str, first_day=SPAN_LO, last_day=SPAN_HI, horizon: int = 60
+) -> DataFrame:
+    """What each new player is expected to spend in the ``horizon`` days after the first week.
+
+    Two models share the features of the first week: the chance to pay at all (logistic) and the
+    amount if anything is paid (gamma); the forecast is their product. They are fitted on three
+    quarters of the devices whose outcome is known. The others give ``held_out_error``, the root
+    mean squared error, and ``cohort_error``, that of expecting the mean of the app's installs of the
+    same week. Devices whose first week isn't over by ``last_day`` have no forecast yet.
+    """
+    week_over = last_day - dt.timedelta(days=6)
+    frame = _first_week_frame(Sources(spark, source_dir), first_day, week_over, last_day, horizon).checkpoint()
+    known = frame.where(F.col("first_seen") <= F.lit(week_over - dt.timedelta(days=horizon)))
+    held_out = F.pmod(F.xxhash64("synthetic_id"), F.lit(4)) == 0
+    train = known.where(~held_out)
+    chance = _classifier(VALUE_FEATURES).fit(train)
+    amount = GeneralizedLinearRegression(
+        family="gamma", link="log", labelCol="later", predictionCol="amount_if_paid", regParam=0.1
+    ).fit(chance.transform(train).where("later > 0"))
+    scored = amount.transform(chance.transform(frame)).withColumn("pay_chance", vector_to_array("probability")[1])
+    scored = scored.withColumn("forecast", F.col("pay_chance") * F.col("amount_if_paid"))
+
+    cohort = ["app", F.date_trunc("week", "first_seen").alias("week")]
+    means = train.groupBy(*cohort).agg(F.avg("later").alias("cohort_mean"))
+    checked = scored.join(known.where(held_out).select("app", "synthetic_id"), ["app", "synthetic_id"], "left_semi")
+    checked = checked.select("later", "forecast", *cohort).join(means, ["app", "week"])
+    error = lambda guess: F.sqrt(F.avg((F.col(guess) - F.col("later")) ** 2))
+    errors = checked.agg(error("forecast"), error("cohort_mean")).first()
+    return scored.select(
+        "app", "synthetic_id", "first_seen", *VALUE_FEATURES, "pay_chance", "amount_if_paid", "forecast",
+        *[F.lit(found).cast("double").alias(name) for name, found in zip(("held_out_error", "cohort_error"), errors)],
+    )

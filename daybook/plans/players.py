@@ -18,6 +18,14 @@ SOCIAL_APP = "PlayHub Social"
 CONTROL = "control_group"
 METRICS = ("active_days", "bookings", "payer")
 
+#: Days after the first one in which a player counts as new, and days without play after which one counts as lapsed.
+NEW_DAYS = 14
+LAPSED_DAYS = 30
+#: Regular players have played on at least one of so many days since their first.
+REGULAR_EVERY = 10
+#: Players who spent at least as much as this quantile of their product's payers are top payers.
+TOP_QUANTILE = 0.9
+
 
 def player_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per product and player with install, play and payment history.
@@ -55,6 +63,30 @@ def player_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def player_segments(spark: SparkSession, source_dir: str, as_of=SPAN_HI) -> DataFrame:
+    """Each player's segment by play and by payments, per product, so that mailings and offers can differ.
+
+    ``play_segment`` is ``never played``, ``new``, ``lapsed``, ``regular`` or ``occasional``, the first that
+    fits. ``pay_segment`` is ``no payer`` (nothing paid, or all refunded), ``top payer`` or ``payer``.
+    The amount that makes a top payer is found anew for each product.
+    """
+    profiles = player_profiles(spark, source_dir).checkpoint()  # read for the amounts and for the players
+    paid = F.col("bookings") > 0
+    top = profiles.where(paid).groupBy("app").agg(F.percentile_approx("bookings", TOP_QUANTILE, 10_000).alias("top_amount"))
+    days = F.datediff(F.lit(as_of), "first_day") + 1
+    play = (
+        F.when(F.col("first_day").isNull(), "never played")
+        .when(days <= NEW_DAYS, "new")
+        .when(F.datediff(F.lit(as_of), "last_day") >= LAPSED_DAYS, "lapsed")
+        .when(F.col("active_days") * REGULAR_EVERY >= days, "regular")
+        .otherwise("occasional")
+    )
+    pay = F.when(~paid, "no payer").when(F.col("bookings") >= F.col("top_amount"), "top payer").otherwise("payer")
+    return profiles.join(top, "app", "left").select(
+        "app", "player_id", play.alias("play_segment"), pay.alias("pay_segment"), "active_days", "last_day", "bookings"
+    )
+
+
 def holdback_experiment(spark: SparkSession, source_dir: str, lo=SPAN_LO, hi=SPAN_HI) -> DataFrame:
     """Means of the wheel app's control group and of all players not held back, with the standard error of their difference.
 
@@ -120,6 +152,18 @@ SELECT app, id AS player_id, installed_on, first_day, last_day, coalesce(active_
 FROM k LEFT JOIN i USING (app, id) LEFT JOIN ag USING (app, id) LEFT JOIN pg USING (app, id) WHERE id IS NOT NULL
 """
 
+PLAYER_SEGMENTS_SQL = f"""
+WITH profiles AS ({PLAYER_PROFILES_SQL}),
+top AS (SELECT app, quantile_disc(bookings, 0.9) AS top_amount FROM profiles WHERE bookings > 0 GROUP BY app)
+SELECT app, player_id, active_days, last_day, bookings,
+       CASE WHEN first_day IS NULL THEN 'never played'
+            WHEN first_day > DATE '2026-12-17' THEN 'new'
+            WHEN last_day <= DATE '2026-12-01' THEN 'lapsed'
+            WHEN active_days * 10 >= DATE '2027-01-01' - first_day THEN 'regular' ELSE 'occasional' END AS play_segment,
+       CASE WHEN bookings <= 0 THEN 'no payer' WHEN bookings >= top_amount THEN 'top payer' ELSE 'payer' END AS pay_segment
+FROM profiles LEFT JOIN top USING (app)
+"""
+
 HOLDBACK_EXPERIMENT_SQL = """
 WITH p AS (SELECT synthetic_id AS id, count(DISTINCT event_day) AS active_days FROM mobile_activity
            WHERE app = 'SpinWheel App' AND synthetic_id IS NOT NULL AND event_day BETWEEN DATE '2026-10-01' AND DATE '2026-12-31' GROUP BY 1),

@@ -33,6 +33,7 @@ CASES = [
     ("wheel_purchase_match", ledger.wheel_purchase_match, ledger.WHEEL_PURCHASE_MATCH_SQL),
     ("campaign_attribution", attribution.campaign_attribution, attribution.CAMPAIGN_ATTRIBUTION_SQL),
     ("player_profiles", players.player_profiles, players.PLAYER_PROFILES_SQL),
+    ("player_segments", players.player_segments, players.PLAYER_SEGMENTS_SQL),
     ("holdback_experiment", players.holdback_experiment, players.HOLDBACK_EXPERIMENT_SQL),
     ("feed_gaps", q.feed_gaps, q.FEED_GAPS_SQL),
 ]

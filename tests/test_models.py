@@ -55,3 +55,14 @@ def test_payer_scores_cover_every_install(spark, sf_dir):
 def test_payer_model_beats_chance_on_held_out_installs(spark, sf_dir):
     _, auc, _ = models.payer_model(spark, sf_dir)
     assert auc > 0.55
+
+
+def test_value_forecast_beats_the_cohort_mean_on_held_out_players(spark, sf_dir):
+    scores = models.player_value_forecast(spark, sf_dir.replace("sf0.01", "sf0.1")).cache()
+    row = scores.agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("app", "synthetic_id").alias("players"), F.max("first_seen").alias("last"),
+        F.min("forecast").alias("lowest"), F.first("held_out_error").alias("error"), F.first("cohort_error").alias("cohort"),
+    ).first()
+    assert row.n == row.players > 0 and row.lowest >= 0
+    assert row.last <= dt.date(2026, 12, 25)
+    assert row.error < row.cohort
