@@ -8,7 +8,8 @@ force on the training sample so that the recall asked for is reached.
 
 Every vector is indexed. Equal vectors are one entry with their smallest ids. Entries
 lie in blocks of bounded size, ordered by cell, and a query goes once to each block
-that it visits.
+that it visits. A block is copied only if many queries visit it, so the data shuffled
+grows with the entries and the visits, not with their product.
 """
 
 from __future__ import annotations
@@ -130,6 +131,19 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def dealt(held: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries and queries of each ``block``, with the ``part`` of the block in which they meet.
+
+    A part has about ``BLOCK_QUERIES`` queries and a copy of all entries of its block. Blocks
+    without queries are left out.
+    """
+    visits = F.count(F.lit(1))
+    parts = asked.groupBy("block").agg(F.ceil(visits / BLOCK_QUERIES).alias("parts"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    one = F.pmod(F.xxhash64("query"), F.col("parts"))
+    return tuple(side.join(parts, "block").withColumn("part", part).drop("parts") for side, part in ((held, every), (asked, one)))
+
+
 def nearest(vectors: DataFrame, every: int, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest others found.
 
@@ -173,7 +187,6 @@ def nearest(vectors: DataFrame, every: int, k: int = NEIGHBOURS, recall: float =
 
     queries = rows.where(F.col("vec_id") % every == 0)
     distinct = stored(queries.groupBy("vector").agg(F.min("vec_id").alias("query")), "query-vectors")
-    n_parts = max(1, -(-distinct.count() // BLOCK_QUERIES))
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -205,10 +218,9 @@ def nearest(vectors: DataFrame, every: int, k: int = NEIGHBOURS, recall: float =
                     found += [(query, vec_id, -score) for score, vec_id in sorted(near)[: k + 1]]
         return pd.DataFrame(found, columns=["query", "vec_id", "score"])
 
-    part = F.pmod(F.xxhash64("query"), F.lit(n_parts)).cast("int").alias("part")
-    asked = distinct.mapInPandas(probe, "query long, vector array<double>, block int, cells array<int>").select("*", part)
-    parts = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part")
-    held = entries.withColumn("block", block("cell", F.get("ids", F.lit(0)))).select("*", parts)
+    asked = distinct.mapInPandas(probe, "query long, vector array<double>, block int, cells array<int>")
+    held = entries.withColumn("block", block("cell", F.get("ids", F.lit(0))))
+    held, asked = dealt(held, stored(asked, "query-visits"))
     near = (
         held.groupBy("block", "part")
         .cogroup(asked.groupBy("block", "part"))

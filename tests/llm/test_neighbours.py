@@ -44,3 +44,14 @@ def test_recall_on_held_out_vectors(spark, sf_dir, monkeypatch):
     got, true = answers(neighbours.nearest(table, every=10)), brute_force(rows, 10, 5)
     met = [len({j for _, j in got[i]} & {j for _, j in near}) for i, near in true.items()]
     assert sum(met) >= 0.9 * 5 * len(true)
+
+
+def test_only_busy_blocks_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
+    held = spark.createDataFrame([(b, e) for b in range(3) for e in range(4)], "block int, entry int")
+    visits = spark.createDataFrame([(0, q) for q in range(45)] + [(1, 7)], "block int, query long")
+    entries, queries = neighbours.dealt(held, visits)
+    copies = {(r.block, r.part): r["count"] for r in entries.groupBy("block", "part").count().collect()}
+    assert copies == {(0, 0): 4, (0, 1): 4, (0, 2): 4, (1, 0): 4}
+    met = queries.collect()
+    assert len(met) == 46 and {(r.block, r.part) for r in met} <= set(copies)
