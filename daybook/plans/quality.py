@@ -19,33 +19,23 @@ from daybook.sources.tables import Sources
 def profile_table(name: str, frame: DataFrame) -> DataFrame:
     """Rows, NULLs and distinct non-null values of every column, plus distinct whole rows.
 
-    Everything comes from one aggregate over the table (a struct of all
-    columns is never NULL, so its distinct count is the number of distinct
-    rows); the single result row is then turned into one row per column.
+    Each row is turned into one short hash a column and one of the whole row. Equal ones collapse
+    before the shuffle, so long texts are never copied or moved. An empty table has zeros.
     """
-    columns = frame.columns
-    totals = frame.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.count(F.col(c)).alias(f"filled_{i}") for i, c in enumerate(columns)],
-        *[F.count_distinct(F.col(c)).alias(f"distinct_{i}") for i, c in enumerate(columns)],
-        F.count_distinct(F.struct(*[F.col(c) for c in columns])).alias("distinct_rows"),
-    )
+    values = [F.col(c).cast("string") for c in frame.columns]
+    hashes = [F.unhex(F.md5(v)) for v in (*values, F.to_json(F.array(*values)))]
+    counts = frame.select(F.posexplode(F.array(*hashes)).alias("place", "value")).groupBy("place", "value").count()
+    value, rows = F.col("value"), lambda which: F.coalesce(F.sum(F.when(which, F.col("count"))), F.lit(0))
     cells = [
         F.struct(
-            F.lit(c).alias("column_name"),
-            (F.col("row_count") - F.col(f"filled_{i}")).alias("nulls"),
-            F.col(f"distinct_{i}").alias("distinct_values"),
+            F.lit(column).alias("column_name"),
+            rows(own & value.isNull()).alias("nulls"),
+            F.count_if(own & value.isNotNull()).alias("distinct_values"),
         )
-        for i, c in enumerate(columns)
+        for column, own in ((c, F.col("place") == place) for place, c in enumerate([*frame.columns, "*"]))
     ]
-    cells.append(
-        F.struct(
-            F.lit("*").alias("column_name"),
-            F.lit(0).cast("bigint").alias("nulls"),
-            F.col("distinct_rows").alias("distinct_values"),
-        )
-    )
-    return totals.select(F.lit(name).alias("table_name"), "row_count", F.explode(F.array(*cells)).alias("c")).select(
+    totals = counts.agg(rows(F.col("place") == len(frame.columns)).alias("row_count"), F.array(*cells).alias("cells"))
+    return totals.select(F.lit(name).alias("table_name"), "row_count", F.explode("cells").alias("c")).select(
         "table_name", "c.column_name", "row_count", "c.nulls", "c.distinct_values"
     )
 
