@@ -3,6 +3,7 @@ neither lose nor repeat rows."""
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from daybook.operators.activity import daily_active
 from daybook.plans import daily, engagement, site
+from daybook.sources.schemas import SCHEMAS
+from daybook.sources.tables import SchemaMismatch
 from daybook.streaming import jobs as s
 from tests.oracle import assert_same, rows_of_spark
 
@@ -116,3 +119,26 @@ def test_stream_first_seen_moves_a_user_to_an_earlier_day(spark):
 )
 def test_stream_final_content_matches_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), sf_dir, sql)
+
+
+DAY = dt.date(2026, 12, 10)
+NOON = dt.datetime(2026, 12, 10, 12)
+
+
+def _tables(spark, **rows):
+    """A new folder with the named source tables, holding made-up rows; columns not named are NULL."""
+    root = tempfile.mkdtemp(prefix="made-up-")
+    for name, given in rows.items():
+        full = [tuple(row.get(column) for column in SCHEMAS[name].fieldNames()) for row in given]
+        spark.createDataFrame(full, SCHEMAS[name]).coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def _rows(frame):
+    return sorted(tuple(row) for row in frame.collect())
+
+
+def test_stream_activity_dedup_writes_a_repeated_session_once(spark):
+    played = {"app": "Made-up App", "event_day": DAY, "synthetic_id": "a", "session_count": 1}
+    root = _tables(spark, site_events=[], mobile_activity=[played, played], canvas_activity=[], bingo_activity=[])
+    assert _rows(s.stream_activity_dedup(spark, root)) == [("Made-up App", DAY, "a")]
