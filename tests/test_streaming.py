@@ -148,3 +148,9 @@ def test_stream_ad_revenue_counts_repeated_rows_and_drops_unnamed_vendors(spark)
     ad = {"event_date": NOON, "app": "peak patience", "vendor": "made-up vendor", "revenue": Decimal("1.50")}
     root = _tables(spark, ad_daily=[ad, ad, ad | {"vendor": None}])
     assert _rows(s.stream_ad_revenue(spark, root)) == [("Peak Patience", DAY, Decimal("3.00"))]
+
+
+def test_stream_bookings_counts_a_redelivered_payment_once(spark):
+    paid = {"transaction_id": "t1", "event_day": DAY, "app": "Made-up App", "amount_paid_usd": Decimal("2.00")}
+    root = _tables(spark, direct_payments=[], mobile_payments=[paid, paid, paid | {"transaction_id": "t2"}])
+    assert _rows(s.stream_bookings(spark, root)) == [("Made-up App", DAY, Decimal("4.00"))]
