@@ -154,3 +154,10 @@ def test_stream_bookings_counts_a_redelivered_payment_once(spark):
     paid = {"transaction_id": "t1", "event_day": DAY, "app": "Made-up App", "amount_paid_usd": Decimal("2.00")}
     root = _tables(spark, direct_payments=[], mobile_payments=[paid, paid, paid | {"transaction_id": "t2"}])
     assert _rows(s.stream_bookings(spark, root)) == [("Made-up App", DAY, Decimal("4.00"))]
+
+
+def test_stream_dau_counts_a_visitor_who_is_reported_late(spark):
+    view = {"event_day": DAY, "event_time": NOON, "event_name": "pageview", "attr1": "playhub.example", "loaded_at": NOON}
+    late = view | {"attr4": "b", "loaded_at": NOON + dt.timedelta(days=9)}
+    root = _tables(spark, site_events=[view | {"attr4": "a"}, view | {"attr4": "a"}, late])
+    assert _rows(s.stream_dau(spark, root)) == [("PlayHub Web", DAY, 2)]
