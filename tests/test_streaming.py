@@ -161,3 +161,9 @@ def test_stream_dau_counts_a_visitor_who_is_reported_late(spark):
     late = view | {"attr4": "b", "loaded_at": NOON + dt.timedelta(days=9)}
     root = _tables(spark, site_events=[view | {"attr4": "a"}, view | {"attr4": "a"}, late])
     assert _rows(s.stream_dau(spark, root)) == [("PlayHub Web", DAY, 2)]
+
+
+def test_stream_first_seen_counts_web_presence_only(spark):
+    seen = {"user_id": 1, "event_day": DAY, "platform": "web"}
+    root = _tables(spark, web_history=[seen, seen, seen | {"user_id": 2, "platform": "mobile"}, seen | {"user_id": None}])
+    assert _rows(s.stream_first_seen(spark, root)) == [(DAY, 1)]
