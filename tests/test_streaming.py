@@ -167,3 +167,9 @@ def test_stream_first_seen_counts_web_presence_only(spark):
     seen = {"user_id": 1, "event_day": DAY, "platform": "web"}
     root = _tables(spark, web_history=[seen, seen, seen | {"user_id": 2, "platform": "mobile"}, seen | {"user_id": None}])
     assert _rows(s.stream_first_seen(spark, root)) == [(DAY, 1)]
+
+
+def test_stream_holdback_bookings_leave_out_listed_devices(spark):
+    bought = {"event_day": DAY, "event_type_id": 10, "attr9": "5.00", "attr24": "free"}
+    root = _tables(spark, server_events=[bought, bought | {"attr24": "held"}], holdback_ids=[{"hold_back_id": "held"}])
+    assert _rows(s.stream_holdback_bookings(spark, root)) == [(DAY, Decimal("5.00"))]
