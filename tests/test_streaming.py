@@ -173,3 +173,10 @@ def test_stream_holdback_bookings_leave_out_listed_devices(spark):
     bought = {"event_day": DAY, "event_type_id": 10, "attr9": "5.00", "attr24": "free"}
     root = _tables(spark, server_events=[bought, bought | {"attr24": "held"}], holdback_ids=[{"hold_back_id": "held"}])
     assert _rows(s.stream_holdback_bookings(spark, root)) == [(DAY, Decimal("5.00"))]
+
+
+def test_stream_kpis_refuse_a_source_without_its_declared_columns(spark):
+    root = _tables(spark, holdback_ids=[])
+    spark.createDataFrame([(1,)], "event_id long").write.parquet(f"{root}/site_events.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column event_day"):
+        s.stream_kpis(spark, root)
