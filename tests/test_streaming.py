@@ -180,3 +180,10 @@ def test_stream_kpis_refuse_a_source_without_its_declared_columns(spark):
     spark.createDataFrame([(1,)], "event_id long").write.parquet(f"{root}/site_events.parquet")
     with pytest.raises(SchemaMismatch, match="missing column event_day"):
         s.stream_kpis(spark, root)
+
+
+def test_stream_late_audit_counts_from_the_third_midnight_on(spark):
+    closes = dt.datetime(2026, 12, 13)
+    event = {"event_day": DAY, "event_name": "pageview", "attr1": "made-up.example"}
+    root = _tables(spark, site_events=[event | {"loaded_at": closes}, event | {"loaded_at": closes - dt.timedelta(seconds=1)}])
+    assert _rows(s.stream_late_audit(spark, root)) == [("made-up.example", DAY, 1, 1)]
