@@ -22,7 +22,7 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -193,21 +193,24 @@ def _rolling_by_delta(rows: DataFrame, window: Window, days: int, name: str) ->
     per_day = edges.where(F.col("day") <= F.lit(window.hi)).groupBy("app", "day").agg(
         F.sum("step").alias("step")
     )
-    # One row per app and edge day (at most the range's length per app): the
-    # running sum holds from that day until the next edge day.
-    by_app = W.partitionBy("app").orderBy("day")
-    level = per_day.select(
-        "app",
-        "day",
-        F.sum("step").over(by_app.rowsBetween(W.unboundedPreceding, W.currentRow)).alias("users"),
-        F.lead("day").over(by_app).alias("next_day"),
-    ).where(F.col("users") > 0)
+    return running_level(per_day, ["app"], window).select("app", "event_day", F.col("level").cast(T.LongType()).alias(name))
+
+
+def running_level(steps: DataFrame, by: Sequence[str], window: Window) -> DataFrame:
+    """The running sum of ``step`` on each day of ``window`` as ``level``, where it is above 0.
+
+    ``steps`` has one row per ``by`` and ``day``. Its row holds from its day until the next one, so
+    each ``event_day`` carries the columns of the latest row.
+    """
+    # At most the range's length of rows per group.
+    ordered = W.partitionBy(*by).orderBy("day")
+    levels = steps.select(
+        "*",
+        F.sum("step").over(ordered.rowsBetween(W.unboundedPreceding, W.currentRow)).alias("level"),
+        F.lead("day").over(ordered).alias("next_day"),
+    ).where(F.col("level") > 0)
     first = F.greatest(F.col("day"), F.lit(window.lo))
-    last = F.least(
-        F.coalesce(F.date_sub(F.col("next_day"), 1), F.lit(window.hi)), F.lit(window.hi)
-    )
-    return level.where(first <= last).select(
-        "app",
-        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias("event_day"),
-        F.col("users").cast(T.LongType()).alias(name),
+    last = F.least(F.coalesce(F.date_sub(F.col("next_day"), 1), F.lit(window.hi)), F.lit(window.hi))
+    return levels.where(first <= last).select(
+        "*", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias("event_day")
     )

@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import Window, as_date, day_range, report_window
@@ -31,7 +32,7 @@ from daybook.plans.defaults import AS_OF, BACKFILL_HI, BACKFILL_LO, REPLAY_FIRST
 from daybook.plans.report import MAU_DAYS, build_activity_set, build_report
 from daybook.plans.specs import ProductSpec
 from daybook.session import lasting_dir, work_dir
-from daybook.operators.activity import kept_set, unify_activity
+from daybook.operators.activity import kept_set, running_level, unify_activity
 from daybook.operators.activity_store import can_store
 from daybook.sources.schemas import ACTIVITY_SCHEMA, KPI_SCHEMA
 from daybook.sources.tables import Sources
@@ -317,8 +318,10 @@ def _site_actives_by_run(tables, first: dt.date, last: dt.date, days: int = MAU_
 
     A run as of r sees an activity triple (app, day, user) when its earliest
     arriving site event was loaded before r's midnight, i.e. its arrival day
-    is before r. Each triple is sent to the report days x it covers and, for
-    each, to the runs r in x+1 .. x+3 that report x and already see it.
+    is before r. For the run ``lag`` days after x, the triple of day d therefore
+    counts on x from max(d, arrival + 1 - lag) until d + ``days``. Overlaps between a
+    user's triples are cut off, so that steps of +1 and -1 summed over the days are
+    the exact number of users, and only two rows per user-day and lag are added up.
     """
     feed = next(f for f in cat.ACTIVITY_FEEDS if f.table == "site_events")
     triples = (
@@ -337,29 +340,41 @@ def _site_actives_by_run(tables, first: dt.date, last: dt.date, days: int = MAU_
     hi_day = last - dt.timedelta(days=1)
     seen = seen.where(F.col("event_day").between(F.lit(lo_day - dt.timedelta(days=days - 1)), F.lit(hi_day)))
 
-    def runs(x):
-        r_lo = F.greatest(F.date_add(x, 1), F.date_add("arrival", 1), F.lit(first))
-        r_hi = F.least(F.date_add(x, REPORT_DAYS), F.lit(last))
-        return r_lo, r_hi
-
-    r_lo, r_hi = runs(F.col("event_day"))
-    daily = (
-        seen.where(r_lo <= r_hi)
-        .select("app", "event_day", F.explode(F.sequence(r_lo, r_hi)).alias("run"))
-        .groupBy("app", "run", "event_day")
-        .agg(F.count(F.lit(1)).alias("daily_active_users"))
+    # A later triple ends later, so it covers all that an earlier one has left from its start on.
+    later = W.partitionBy("app", "user_id").orderBy(F.desc("event_day")).rowsBetween(W.unboundedPreceding, -1)
+    pieces = []
+    for lag in range(1, REPORT_DAYS + 1):
+        start = F.greatest(F.col("event_day"), F.date_add("arrival", 1 - lag))
+        end = F.least(F.date_add("event_day", days), F.min(start).over(later))
+        pieces.append(F.struct(F.lit(lag).alias("lag"), start.alias("start"), F.greatest(start, end).alias("end")))
+    # A triple that counts from its own day on is one of that day's daily actives.
+    cut = seen.select("app", "event_day", F.array(*pieces).alias("pieces"))
+    steps = cut.select("app", "event_day", F.inline("pieces")).select(
+        "app",
+        "lag",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("start").alias("day"), F.lit(1).alias("step"), (F.col("start") == F.col("event_day")).alias("active")
+                ),
+                F.struct(F.col("end").alias("day"), F.lit(-1).alias("step"), F.lit(False).alias("active")),
+            )
+        ),
+    )
+    per_day = steps.where(F.col("day") <= F.lit(hi_day)).groupBy("app", "lag", "day").agg(
+        F.sum("step").alias("step"), F.count_if("active").alias("active")
     )
-    x_lo = F.greatest(F.col("event_day"), F.lit(lo_day))
-    x_hi = F.least(F.date_add("event_day", days - 1), F.lit(hi_day))
-    covered = seen.where(x_lo <= x_hi).select("app", "user_id", "arrival", F.explode(F.sequence(x_lo, x_hi)).alias("x"))
-    r_lo, r_hi = runs(F.col("x"))
-    monthly = (
-        covered.where(r_lo <= r_hi)
-        .select("app", "user_id", F.col("x").alias("event_day"), F.explode(F.sequence(r_lo, r_hi)).alias("run"))
-        .groupBy("app", "run", "event_day")
-        .agg(F.count_distinct("user_id").alias("monthly_active_users"))
+    return (
+        running_level(per_day, ["app", "lag"], Window(lo_day, hi_day))
+        .select(
+            "app",
+            F.expr("date_add(event_day, lag)").alias("run"),
+            "event_day",
+            F.col("level").alias("monthly_active_users"),
+            F.when(F.col("day") == F.col("event_day"), F.col("active")).alias("daily_active_users"),
+        )
+        .where(F.col("run").between(F.lit(first), F.lit(last)))
     )
-    return monthly.join(daily, ["app", "run", "event_day"], "left")
 
 
 def daily_run_replay(
