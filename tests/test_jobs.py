@@ -214,3 +214,20 @@ def test_replay_never_sends_users_once_per_run(spark, sf_dir):
     dealt = re.findall(r"Exchange hashpartitioning\((.*?)\)", actives._jdf.queryExecution().executedPlan().toString())
     by_user = [keys for keys in dealt if "user_id" in keys]
     assert by_user and not any("run#" in keys or "x#" in keys for keys in by_user)
+
+
+def test_replayed_actives_of_late_visits(spark):
+    """Made-up visits, some loaded days or weeks late, against a plain count per run and day."""
+    day = lambda n: dt.date(2026, 11, 1) + dt.timedelta(days=n)
+    visits = [("a", 0, 0), ("a", 2, 9), ("a", 5, 5), ("b", 3, 5), ("b", 4, 40), ("c", 1, 33), ("c", 36, 37), ("d", 39, 39), ("d", 39, 45)]
+    midnight = lambda n: dt.datetime.combine(day(n), dt.time())
+    rows = [(day(d), midnight(d), "pageview", "playhub.example", user, midnight(loaded)) for user, d, loaded in visits]
+    schema = "event_day date, event_time timestamp_ntz, event_name string, attr1 string, attr4 string, loaded_at timestamp_ntz"
+    found = jobs._site_actives_by_run({"site_events": spark.createDataFrame(rows, schema)}, day(2), day(42))
+    expected = {}
+    for run in range(2, 43):
+        for x in range(run - 3, run):
+            users = lambda since: len({u for u, d, loaded in visits if since <= d <= x and loaded < run})
+            if users(x - 29):
+                expected[day(run), day(x)] = (users(x - 29), users(x))
+    assert {(r.run, r.event_day): (r.monthly_active_users, r.daily_active_users or 0) for r in found.collect()} == expected
