@@ -139,9 +139,9 @@ def _rows(frame):
 
 
 def test_stream_activity_dedup_writes_a_repeated_session_once(spark):
-    played = {"app": "Made-up App", "event_day": DAY, "synthetic_id": "a", "session_count": 1}
+    played = {"app": "Peak Patience", "event_day": DAY, "synthetic_id": "a", "session_count": 1}
     root = _tables(spark, site_events=[], mobile_activity=[played, played], canvas_activity=[], bingo_activity=[])
-    assert _rows(s.stream_activity_dedup(spark, root)) == [("Made-up App", DAY, "a")]
+    assert _rows(s.stream_activity_dedup(spark, root)) == [("Peak Patience", DAY, "a")]
 
 
 def test_stream_ad_revenue_counts_repeated_rows_and_drops_unnamed_vendors(spark):
