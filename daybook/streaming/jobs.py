@@ -21,15 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.operators.activity import feed_rows
+from daybook.operators.activity import feed_rows, kept_set
 from daybook.operators.exclusion import exclude_ids, list_facts
 from daybook.operators.metrics import tagged_rows
 from daybook.operators.table import VersionedTable
 from daybook.plans import catalogue as cat
 from daybook.plans.daily import ACTIVITY_SET_SQL_TEMPLATE, INSTALLS_FIRST_SEEN_SQL
-from daybook.functions.calendar import day_range
+from daybook.functions.calendar import as_date, day_range
 from daybook.plans.defaults import BACKFILL_HI, BACKFILL_LO, RESTATED_DAYS
 from daybook.plans.jobs import fresh_rows
+from daybook.plans.report import build_activity_set
 from daybook.session import work_dir
 from daybook.sources.schemas import ACTIVITY_SCHEMA
 from daybook.sources.schemas import SCHEMAS as SCHEMAS_BY_NAME
@@ -252,12 +253,9 @@ def stream_first_seen(spark: SparkSession, source_dir: str, work: str | None = N
 # Days of the KPI report a source row can change, from the row's own day d:
 # activity changes the 30-day actives of d .. d+29; a web presence row can move
 # a user's first web day to d, which changes d and any later day; other rows
-# change only their own day.
+# change only their own day. Sources stream in this order: the activity feeds, the
+# largest, come last, so that no other source's backlog counts their users again.
 _DAY_OF = {
-    "site_events": cat.SITE_DAY,
-    "mobile_activity": "event_day",
-    "canvas_activity": "event_day",
-    "bingo_activity": "to_date(active_on)",
     "direct_payments": "event_day",
     "mobile_payments": "event_day",
     "web_history": "event_day",
@@ -265,6 +263,10 @@ _DAY_OF = {
     "ad_daily": "to_date(event_date)",
     "studio_metrics": "event_day",
     "server_events": "event_day",
+    "canvas_activity": "event_day",
+    "bingo_activity": "to_date(active_on)",
+    "mobile_activity": "event_day",
+    "site_events": cat.SITE_DAY,
 }
 _ACTIVITY_TABLES = {f.table for f in cat.ACTIVITY_FEEDS}
 _WHOLE_HISTORY = {"web_history", "app_installs"}
@@ -299,7 +301,7 @@ class DayPartitionedAppend(AppendSink):
 
 class KpiStreamSink:
     """Appends a source's micro-batch to its arrived copy once, then recomputes and
-    upserts the KPI rows of the days the batch can change.
+    upserts the KPI rows of the products and days the batch can change.
 
     The recompute reads from each arrived copy only the days its window needs
     (the 30-day lookback for activity; all days only for the web presence
@@ -327,16 +329,25 @@ class KpiStreamSink:
         self.result = VersionedTable(spark, f"{work}/kpis", KPI_SCHEMA)
 
     def _affected(self, batch: DataFrame):
-        days = batch.select(F.expr(_DAY_OF[self.table]).alias("d")).agg(F.min("d"), F.max("d")).first()
-        if days[0] is None:
+        """The days that the batch can change, and the products."""
+        label = F.lit(None).cast("string")
+        if self.table in _ACTIVITY_TABLES:
+            feed = _feed(self.table)
+            label = F.when(F.expr(feed.where), F.expr(feed.label))
+        first, last, labels = batch.select(F.expr(_DAY_OF[self.table]).alias("d"), label.alias("label")).agg(
+            F.min("d"), F.max("d"), F.collect_set("label")
+        ).first()
+        products = [
+            p for p in cat.CATALOGUE if self.table in p.tables() or (p.uses_activity and p.activity_label in labels)
+        ]
+        if first is None or not products:
             return None
-        first, last = days[0], days[1]
         if self.table in _ACTIVITY_TABLES:
             last = last + dt.timedelta(days=29)
         if self.table == "web_history":
             last = self.hi
         first, last = max(first, self.lo), min(last, self.hi)
-        return (first, last) if first <= last else None
+        return (first, last, products) if first <= last else None
 
     def _arrived(self, name: str, first, last) -> DataFrame:
         sink = self.arrived[name]
@@ -351,12 +362,18 @@ class KpiStreamSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.arrived[self.table](batch, batch_id)
-        span = self._affected(batch)
-        if span is None:
-            return
-        tables = {name: self._arrived(name, *span) for name in self.arrived}
-        tables.update(self.static)
-        fresh = fresh_rows(self.spark, Sources(self.spark, None, tables), day_range(*span), check=False)
+        affected = self._affected(batch)
+        if affected is not None:
+            self.restate(*affected)
+
+    def restate(self, first, last, products=cat.CATALOGUE) -> None:
+        """Recompute the rows of ``products`` for ``first..last`` from all that has arrived, and upsert them."""
+        window = day_range(first, last)
+        tables = Sources(self.spark, None, {name: self._arrived(name, first, last) for name in self.arrived} | self.static)
+        labels = [p.activity_label for p in products if p.uses_activity]
+        activity = build_activity_set(self.spark, tables, window).where(F.col("app").isin(labels))
+        with kept_set(activity):
+            fresh = fresh_rows(self.spark, tables, window, products, check=False, activity_set=activity)
         stored = self.result.read()
         keys = ["event_day", "app_name"]
         kept = stored.join(fresh.select(*keys), keys, "left_anti")
@@ -369,14 +386,17 @@ class KpiStreamSink:
 def stream_kpis(spark: SparkSession, source_dir: str, work: str | None = None, lo=BACKFILL_LO, hi=BACKFILL_HI) -> DataFrame:
     """The KPI table of ``lo..hi`` kept current while every source streams in (the
     hold-back list is read whole); each batch recomputes and upserts the
-    product-days it can change, so no key is ever present twice."""
+    product-days it can change, so no key is ever present twice. The table begins with
+    the rows of a range without any event, so products have theirs on quiet days too."""
     work = _work(spark, work, "stream_kpis")
     static = {cat.BLOCKLIST_TABLE: Sources(spark, source_dir)[cat.BLOCKLIST_TABLE]}
-    result = None
-    for name in _DAY_OF:
-        sink = KpiStreamSink(spark, work, name, lo, hi, static)
-        run_to_end(stream_table(spark, source_dir, name).writeStream.foreachBatch(sink), f"{work}/checkpoint/{name}")
-        result = sink
+    streams = {name: stream_table(spark, source_dir, name) for name in _DAY_OF}
+    sinks = {name: KpiStreamSink(spark, work, name, as_date(lo), as_date(hi), static) for name in streams}
+    result = next(iter(sinks.values()))
+    if result.result.current() is None:
+        result.restate(result.lo, result.hi)
+    for name, stream in streams.items():
+        run_to_end(stream.writeStream.foreachBatch(sinks[name]), f"{work}/checkpoint/{name}")
     return result.read()
 
 

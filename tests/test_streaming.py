@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.activity import daily_active
+from daybook.plans import catalogue as cat
 from daybook.plans import daily, engagement, site
 from daybook.sources.schemas import SCHEMAS
 from daybook.sources.tables import SchemaMismatch
@@ -182,6 +183,20 @@ def test_stream_kpis_refuse_a_source_without_its_declared_columns(spark):
         s.stream_kpis(spark, root)
 
 
+def test_stream_kpis_have_zeros_for_days_and_products_without_events(spark):
+    """One made-up payment and no other event: all days of the range still have their rows."""
+    from daybook.functions.calendar import day_range
+    from daybook.plans.report import build_report
+    from daybook.sources.tables import Sources
+
+    paid = {"transaction_id": "t1", "event_day": DAY, "app": "Peak Patience", "amount_paid_usd": Decimal("2.00")}
+    root = _tables(spark, **({name: [] for name in SCHEMAS} | {"mobile_payments": [paid]}))
+    lo, hi = DAY - dt.timedelta(days=1), DAY + dt.timedelta(days=1)
+    streamed = s.stream_kpis(spark, root, lo=lo, hi=hi)
+    assert streamed.count() == 3 * len(cat.calendar_products())
+    _same(streamed, build_report(spark, Sources(spark, root), day_range(lo, hi)))
+
+
 def test_stream_late_audit_counts_from_the_third_midnight_on(spark):
     closes = dt.datetime(2026, 12, 13)
     event = {"event_day": DAY, "event_name": "pageview", "attr1": "made-up.example"}
