@@ -13,8 +13,11 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyarrow import fs
@@ -65,20 +68,30 @@ def files_version(spark: SparkSession, path: str) -> str:
 
 
 def columns_of_all(spark: SparkSession, files: list[str]) -> set[str]:
-    """The columns that every one of the Parquet files has; tasks read the footers."""
+    """The columns that every one of the Parquet files has.
+
+    Tasks read the footers. Files in a store that pyarrow can't open are left to Spark's reader, one by one.
+    """
 
     def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            names = []
+            found = []
             for file in batch["file"]:
-                store, inner = fs.FileSystem.from_uri(file)
-                with store.open_input_file(inner) as source:
-                    names += pq.read_schema(source).names
-            yield pd.DataFrame({"name": names})
+                try:
+                    store, inner = fs.FileSystem.from_uri(file)
+                    with store.open_input_file(inner) as source:
+                        found += [(None, name) for name in pq.read_schema(source).names]
+                except (OSError, pa.ArrowException):
+                    found.append((file, None))
+            yield pd.DataFrame(found, columns=["unread", "name"])
 
     listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
-    found = listed.mapInPandas(footers, "name string").groupBy("name").count().where(F.col("count") == len(files))
-    return {r["name"] for r in found.collect()}
+    counts = listed.mapInPandas(footers, "unread string, name string").groupBy("unread", "name").count().collect()
+    unread = [unquote(r["unread"]) for r in counts if r["unread"] is not None]
+    shared = {r["name"] for r in counts if r["unread"] is None and r["count"] == len(files) - len(unread)}
+    with ThreadPoolExecutor(8) as pool:
+        others = [set(names) for names in pool.map(lambda file: spark.read.parquet(file).columns, unread)]
+    return set.intersection(*([shared] if len(unread) < len(files) else []), *others)
 
 
 def folder_columns(path: str, file: str) -> list[str]:
@@ -101,7 +114,8 @@ def stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> T.S
             raise SchemaMismatch(f"{path}: the files' columns don't fit together") from error
         if files:
             in_folders = folder_columns(path, files[0])
-            shared = columns_of_all(spark, files) | set(in_folders)
+            # The merged columns of a single file are its own.
+            shared = columns_of_all(spark, files) | set(in_folders) if len(files) > 1 else set(schema.names)
             types = {f.name: f.dataType for f in declared.fields if f.name in in_folders}
             schema = T.StructType(
                 [T.StructField(f.name, types.get(f.name, f.dataType)) for f in schema.fields if f.name in shared]

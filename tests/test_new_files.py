@@ -63,6 +63,19 @@ def test_every_file_needs_the_declared_columns(spark, tmp_path):
         read_table(spark, str(tmp_path), "holdback_ids")
 
 
+def test_files_are_checked_in_a_store_that_only_spark_opens(spark, tmp_path):
+    """A view file system is known to Spark's readers, but not to pyarrow."""
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./in", f"file://{tmp_path}")
+    good = spark.createDataFrame([("a", DAY, None)], SCHEMAS["holdback_ids"]).coalesce(1)
+    path = str(tmp_path / "holdback_ids.parquet")
+    for rows in (1, 2):
+        good.write.mode("append").parquet(path)
+        assert read_table(spark, "viewfs://made-up/in", "holdback_ids").count() == rows
+    good.drop("hold_back_id").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column hold_back_id"):
+        read_table(spark, "viewfs://made-up/in", "holdback_ids")
+
+
 def test_every_file_needs_the_declared_types(spark, tmp_path):
     path = str(tmp_path / "holdback_ids.parquet")
     good = spark.createDataFrame([], SCHEMAS["holdback_ids"])
