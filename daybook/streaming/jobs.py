@@ -178,18 +178,6 @@ INSTALLS_SCHEMA = _schema(("event_day", T.DateType()), ("installs", T.LongType()
 MOVES_SCHEMA = _schema(("user_id", T.LongType()), ("old_day", T.DateType()), ("new_day", T.DateType()))
 
 
-def _earliest_day(key, batches, state):
-    """Per user: keep the earliest web day seen so far in the group state and
-    emit a move (old day, new day) when a batch brings an earlier one."""
-    import pandas as pd
-
-    new_day = min(frame["event_day"].min() for frame in batches)
-    old_day = state.get[0] if state.exists else None
-    if old_day is None or new_day < old_day:
-        state.update((new_day,))
-        yield pd.DataFrame({"user_id": [key[0]], "old_day": [old_day], "new_day": [new_day]})
-
-
 class InstallCountSink:
     """Per-day install counts kept from users' moves: -1 on the day a user leaves,
     +1 on the day they arrive; a day whose count falls to 0 is removed. The
@@ -228,26 +216,38 @@ class InstallCountSink:
         return self.counts.read()
 
 
+class FirstDaySink:
+    """Logs each user's earliest day, and passes the users' moves on to the install counts.
+
+    A batch appends one row per user for whom it brings an earlier day than the log has. A batch
+    replayed after a stop finds its moves logged and takes them from there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = AppendSink(spark, f"{root}/moves", MOVES_SCHEMA)
+        self.installs = InstallCountSink(spark, f"{root}/installs")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        seen = batch.groupBy("user_id").agg(F.min("event_day").alias("new_day"))
+        logged = self.log.read().join(seen, "user_id", "left_semi").groupBy("user_id").agg(F.min("new_day").alias("old_day"))
+        moves = seen.join(logged, "user_id", "left").where("old_day is null or new_day < old_day")
+        self.log(moves.select(*MOVES_SCHEMA.fieldNames()), batch_id)
+        stored = self.log.table.committed_path(batch_id + 1)
+        self.installs(self.spark.read.schema(MOVES_SCHEMA).parquet(stored), batch_id)
+
+
 def stream_first_seen(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
     """Web installs from the presence history read as a stream; a user moves to an earlier
-    day when an earlier row arrives later. Each user's earliest day lives in the
-    query's checkpointed state, so a batch costs work in proportion to its own rows."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    work = _work(spark, work, "stream_first_seen")
+    day when an earlier row arrives later. Users' earliest days are logged beside the counts,
+    so a batch reads its own rows and that log, not the history again."""
+    work = f"{_work(spark, work, 'stream_first_seen')}/first_days"
     history = stream_table(spark, source_dir, "web_history").where(
         (F.col("platform") == "web") & F.col("user_id").isNotNull()
     ).select("user_id", "event_day")
-    moves = history.groupBy("user_id").applyInPandasWithState(
-        _earliest_day,
-        outputStructType=MOVES_SCHEMA,
-        stateStructType="first_day date",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    sink = InstallCountSink(spark, f"{work}/installs")
-    run_to_end(moves.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
-    return sink.read()
+    sink = FirstDaySink(spark, work)
+    run_to_end(history.writeStream.foreachBatch(sink), f"{work}/checkpoint")
+    return sink.installs.read()
 
 
 # Days of the KPI report a source row can change, from the row's own day d:

@@ -170,6 +170,20 @@ def test_stream_first_seen_counts_web_presence_only(spark):
     assert _rows(s.stream_first_seen(spark, root)) == [(DAY, 1)]
 
 
+def test_first_days_logged_before_a_stop_are_counted_once_on_replay(spark, tmp_path):
+    """Made-up users; the second batch stopped after its moves were logged, before they were counted."""
+    sink = s.FirstDaySink(spark, str(tmp_path))
+    first = spark.createDataFrame([(1, DAY), (2, DAY)], "user_id long, event_day date")
+    second = spark.createDataFrame([(1, DAY - dt.timedelta(days=1)), (2, DAY + dt.timedelta(days=1)), (3, DAY)], first.schema)
+    sink(first, 0)
+    counted, sink.installs = sink.installs, lambda moves, batch_id: None
+    sink(second, 1)
+    sink.installs = counted
+    for _ in range(2):
+        sink(second, 1)
+        assert _rows(sink.installs.read()) == [(DAY - dt.timedelta(days=1), 1), (DAY, 2)]
+
+
 def test_stream_holdback_bookings_leave_out_listed_devices(spark):
     bought = {"event_day": DAY, "event_type_id": 10, "attr9": "5.00", "attr24": "free"}
     root = _tables(spark, server_events=[bought, bought | {"attr24": "held"}], holdback_ids=[{"hold_back_id": "held"}])
