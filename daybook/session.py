@@ -10,6 +10,8 @@ tests).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,11 +27,16 @@ RECOMMENDED_CONF = {
     # Let adaptive execution size the shuffles inside persisted plans (the
     # activity set) too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Streaming deduplication keeps every key it has seen (no row is dropped
-    # for lateness), so state lives in RocksDB on local disk, not on the heap.
+}
+
+# Streaming deduplication keeps every key it has seen (no row is dropped
+# for lateness), so state lives in RocksDB on local disk, not on the heap, and
+# an executor's stores share one limit of memory.
+STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 
@@ -39,6 +46,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Settings that hold for a while, except where the session has its own."""
+    missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in missing.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def names_shared_dir(spark: SparkSession) -> bool:
     return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.operators.table import VersionedTable, path_exists
+from daybook.session import STATE_CONF, settings
 from daybook.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 from daybook.sources.tables import check_schema, stored_schema, table_path
 
@@ -80,6 +81,8 @@ class UpsertSink:
 
 def run_to_end(query_builder, checkpoint: str):
     """Start a streaming write with ``availableNow`` (read all that has arrived, then stop)."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    # A stream copies the session's settings when it starts.
+    with settings(SparkSession.active(), STATE_CONF):
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query

@@ -145,6 +145,15 @@ def test_stream_activity_dedup_writes_a_repeated_session_once(spark):
     assert _rows(s.stream_activity_dedup(spark, root)) == [("Peak Patience", DAY, "a")]
 
 
+def test_stream_keys_lie_in_rocksdb_without_any_settings(spark, tmp_path):
+    played = {"app": "Peak Patience", "event_day": DAY, "synthetic_id": "a", "session_count": 1}
+    root = _tables(spark, site_events=[], mobile_activity=[played], canvas_activity=[], bingo_activity=[])
+    before = spark.conf.getAll
+    s.stream_activity_dedup(spark, root, work=str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_stream_ad_revenue_counts_repeated_rows_and_drops_unnamed_vendors(spark):
     ad = {"event_date": NOON, "app": "peak patience", "vendor": "made-up vendor", "revenue": Decimal("1.50")}
     root = _tables(spark, ad_daily=[ad, ad, ad | {"vendor": None}])
