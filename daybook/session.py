@@ -31,12 +31,13 @@ RECOMMENDED_CONF = {
 
 # Streaming deduplication keeps every key it has seen (no row is dropped
 # for lateness), so state lives in RocksDB on local disk, not on the heap, and
-# an executor's stores share one limit of memory.
+# an executor's stores share one limit of memory. A batch saves its changes only.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
